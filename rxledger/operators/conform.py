@@ -165,7 +165,7 @@ def field_error_counts(pharmacies: DataFrame, claims: DataFrame, reverts: DataFr
     )
 
 
-def _with_verdict(per_dataset: DataFrame) -> DataFrame:
+def with_verdict(per_dataset: DataFrame) -> DataFrame:
     """Add ``all_ok`` to a small per-dataset report: every row true when ok
     holds for all. The report has one row per dataset (three), so it is folded
     into one array, checked with ``forall`` and unfolded again."""
@@ -204,4 +204,4 @@ def dataset_validation(pharmacies: DataFrame, claims: DataFrame, reverts: DataFr
         (F.col("total_rows") - F.col("valid_rows")).alias("rejected_rows"),
         (F.col("valid_rows") > 0).alias("ok"),
     )
-    return _with_verdict(report)
+    return with_verdict(report)

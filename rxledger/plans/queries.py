@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import audits, conform, matching, metrics, ranking, sketches
-from rxledger.sources.tables import RawTables, read_valid
+from rxledger.sources import landing
+from rxledger.sources.tables import RawTables, read_landing_files, read_valid
 
 
 # --- validation --------------------------------------------------------------
@@ -256,3 +257,51 @@ def approx_quantity_frequencies(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_drug_pharmacy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct pharmacies per drug."""
     return sketches.approx_drug_pharmacy_counts(read_valid(spark, tables_dir).claims)
+
+
+# --- landing folder ----------------------------------------------------------
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_landing_files(spark, tables_dir)
+
+
+def load_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid claim records of the landing folder, typed, with file and position."""
+    return landing.load_claim_files(_landing(spark, tables_dir))
+
+
+def load_revert_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid revert records of the landing folder, typed, with file and position."""
+    return landing.load_revert_files(_landing(spark, tables_dir))
+
+
+def load_pharmacy_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid roster rows of the landing folder, bound by header name."""
+    return landing.load_pharmacy_files(_landing(spark, tables_dir))
+
+
+def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing input files that cannot be read and are skipped whole."""
+    return landing.skipped_files(_landing(spark, tables_dir))
+
+
+def missing_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared columns each readable landing file lacks."""
+    return landing.missing_columns_report(_landing(spark, tables_dir))
+
+
+def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records read, kept and rejected per readable landing file."""
+    return landing.file_quality_report(_landing(spark, tables_dir))
+
+
+def landing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, skipped files and valid records per dataset, with the verdict."""
+    return landing.landing_validation(_landing(spark, tables_dir))
+
+
+def landing_claim_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim metrics computed straight from the landing folder's files."""
+    v = landing.landing_tables(_landing(spark, tables_dir))
+    return metrics.claim_metrics(v.claims, v.reverts)

@@ -24,14 +24,22 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def _key(row):
-    return repr(row)
+    return repr(_coarse(row))
 
 
 def spark_rows(df: DataFrame) -> list:
@@ -49,21 +57,26 @@ def duckdb_rows(tables_dir: str, sql: str) -> list:
     return sorted((_norm(r) for r in rows), key=_key)
 
 
-def close(a, b) -> bool:
+def close(a, b, cents: bool = False) -> bool:
+    """Equal, floats within 1e-9 relative. With ``cents``, two-decimal values
+    may also differ by one cent: a mean or sum within rounding noise of a
+    half-cent may round either way, and summation order differs by engine."""
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+            return True
+        return cents and abs(a - b) <= 0.0100001 and round(a, 2) == a and round(b, 2) == b
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(close(x, y, cents) for x, y in zip(a, b))
     return a == b
 
 
-def diff(left: list, right: list, limit: int = 5) -> list:
+def diff(left: list, right: list, limit: int = 5, cents: bool = False) -> list:
     """Rows that differ (after sorting both); empty when the multisets match."""
     out = []
     if len(left) != len(right):
         out.append(("row count", len(left), len(right)))
     for a, b in zip(left, right):
-        if not close(a, b):
+        if not close(a, b, cents):
             out.append((a, b))
             if len(out) >= limit:
                 break
