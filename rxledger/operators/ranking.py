@@ -23,6 +23,17 @@ def _price_order(c: str) -> Column:
     return F.when(~F.isnan(c), F.col(c)).asc_nulls_last()
 
 
+def chain_prices(totals: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Per (ndc, chain) from per-(npi, ndc) totals (fills, unit_sum,
+    unit_n): claims and the unrounded mean unit price. The roster join
+    multiplies the few aggregated rows, not the claims."""
+    joined = totals.join(roster(pharmacies), "npi")
+    return joined.groupBy("ndc", "chain").agg(
+        F.sum("fills").cast("bigint").alias("claims"),
+        mean_or_null(F.sum("unit_sum"), F.sum("unit_n")).alias("avg_unit_price"),
+    )
+
+
 def chain_unit_prices(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """Per (ndc, chain): claims (a claim counts once per roster line of its
     pharmacy) and the unrounded mean unit price over them.
@@ -30,27 +41,32 @@ def chain_unit_prices(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     Claims are first reduced per (npi, ndc); the roster join then multiplies
     those few rows, and the mean is finished as sum/count.
     """
-    base = pharmacy_drug_totals(claims)
-    joined = base.join(roster(pharmacies), "npi")
-    return joined.groupBy("ndc", "chain").agg(
-        F.sum("fills").cast("bigint").alias("claims"),
-        mean_or_null(F.sum("unit_sum"), F.sum("unit_n")).alias("avg_unit_price"),
-    )
+    return chain_prices(pharmacy_drug_totals(claims), pharmacies)
 
 
-def all_chains_ranked(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
-    """Every chain selling each drug with its rank, cheapest first; NaN and
+def rank_chains(prices: DataFrame) -> DataFrame:
+    """Rank each drug's chains by mean unit price, cheapest first; NaN and
     null means last, ties by chain name (code-point order)."""
-    prices = chain_unit_prices(claims, pharmacies)
     w = Window.partitionBy("ndc").orderBy(_price_order("avg_unit_price"), F.col("chain").asc())
     return prices.select("ndc", F.row_number().over(w).alias("rank"), "chain", "avg_unit_price")
 
 
+def all_chains_ranked(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Every chain selling each drug with its rank, cheapest first."""
+    return rank_chains(chain_unit_prices(claims, pharmacies))
+
+
+def top_ranked_chains(prices: DataFrame, k: int = 2) -> DataFrame:
+    """Flat top-k chains from per-(ndc, chain) prices, with the price rounded
+    from its exact binary value."""
+    ranked = rank_chains(prices).where(F.col("rank") <= k)
+    return ranked.select("ndc", "rank", "chain", round_cents_exact("avg_unit_price").alias("avg_price"))
+
+
 def top_chains_ranked(claims: DataFrame, pharmacies: DataFrame, k: int = 2) -> DataFrame:
     """Flat top chains: the k cheapest chains per drug with their rank and
     price rounded from its exact binary value."""
-    ranked = all_chains_ranked(claims, pharmacies).where(F.col("rank") <= k)
-    return ranked.select("ndc", "rank", "chain", round_cents_exact("avg_unit_price").alias("avg_price"))
+    return top_ranked_chains(chain_unit_prices(claims, pharmacies), k)
 
 
 def nest_ranked(flat: DataFrame, key: str, items: list[tuple[str, str]], out: str) -> DataFrame:
@@ -66,11 +82,15 @@ def nest_ranked(flat: DataFrame, key: str, items: list[tuple[str, str]], out: st
     )
 
 
+def nest_top_chains(flat: DataFrame) -> DataFrame:
+    """Fold flat ranked chains into ``array<struct<name, avg_price>>`` per drug."""
+    return nest_ranked(flat, "ndc", [("name", "chain"), ("avg_price", "avg_price")], "chain")
+
+
 def top_chains(claims: DataFrame, pharmacies: DataFrame, k: int = 2) -> DataFrame:
     """Per drug sold by a roster pharmacy: the k cheapest chains as
     ``array<struct<name, avg_price>>``, cheapest first."""
-    flat = top_chains_ranked(claims, pharmacies, k)
-    return nest_ranked(flat, "ndc", [("name", "chain"), ("avg_price", "avg_price")], "chain")
+    return nest_top_chains(top_chains_ranked(claims, pharmacies, k))
 
 
 def cheapest_pharmacies(claims: DataFrame, k: int = 2) -> DataFrame:
@@ -99,22 +119,26 @@ def quantity_ranking(claims: DataFrame) -> DataFrame:
     return counts.select("ndc", "quantity", "claims", F.row_number().over(w).alias("rank"))
 
 
-def common_quantities(claims: DataFrame, limit: int | None = None) -> DataFrame:
-    """Per drug: its distinct quantities, most frequent first, ties by
-    quantity. With ``limit``, only the first ``limit`` are kept (the rank
-    filter runs before the fold)."""
+def fold_quantities(counts: DataFrame, limit: int | None = None) -> DataFrame:
+    """Per drug, from (ndc, quantity, claims) counts: the quantities ordered
+    by claims descending, then quantity. With ``limit``, a rank filter keeps
+    the first ``limit`` before the fold, so arrays stay that short."""
     if limit is None:
-        counts = quantity_counts(claims)
         element = F.struct((-F.col("claims")).alias("neg_claims"), F.col("quantity"))
         folded = counts.groupBy("ndc").agg(F.sort_array(F.collect_list(element)).alias("_ranked"))
-        return folded.select("ndc", F.transform("_ranked", lambda x: x["quantity"]).alias("most_prescribed_quantity"))
-    flat = quantity_ranking(claims).where(F.col("rank") <= limit)
-    folded = flat.groupBy("ndc").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "quantity"))).alias("_ranked")
-    )
+    else:
+        w = Window.partitionBy("ndc").orderBy(F.col("claims").desc(), F.col("quantity").asc())
+        flat = counts.select("ndc", "quantity", F.row_number().over(w).alias("rank")).where(F.col("rank") <= limit)
+        folded = flat.groupBy("ndc").agg(F.sort_array(F.collect_list(F.struct("rank", "quantity"))).alias("_ranked"))
     return folded.select("ndc", F.transform("_ranked", lambda x: x["quantity"]).alias("most_prescribed_quantity"))
 
 
+def common_quantities(claims: DataFrame, limit: int | None = None) -> DataFrame:
+    """Per drug: its distinct quantities, most frequent first, ties by
+    quantity; optionally only the first ``limit``."""
+    return fold_quantities(quantity_counts(claims), limit)
+
+
 def unit_price_by_quantity(claims: DataFrame) -> DataFrame:
     """Per (ndc, quantity): claim rows and their unrounded mean unit price."""
     base = pharmacy_drug_totals(claims, keys=("ndc", "quantity"))

@@ -413,6 +413,16 @@ APPROX_DRUG_PHARMACY_COUNTS_EXACT_SQL = (
     _WITH + "SELECT ndc, count(DISTINCT npi)::BIGINT AS approx_pharmacies FROM vc GROUP BY ndc"
 )
 
+FULL_RUN_SQL = (
+    _WITH
+    + _CHAIN_RANK.format(claims="vc")
+    + """
+SELECT 'metrics' AS output, (SELECT count(*) FROM (SELECT DISTINCT npi, ndc FROM vc))::BIGINT AS rows
+UNION ALL SELECT 'top_chains', (SELECT count(DISTINCT ndc) FROM ranked)::BIGINT
+UNION ALL SELECT 'most_prescribed_quantities', (SELECT count(DISTINCT ndc) FROM vc)::BIGINT
+"""
+)
+
 # Report name -> SQL stating its exact result.
 REFERENCE_SQL = {
     "conformed_claims": CONFORMED_CLAIMS_SQL,
@@ -453,4 +463,5 @@ REFERENCE_SQL = {
     "dataset_validation": DATASET_VALIDATION_SQL,
     "rejected_rows": REJECTED_ROWS_SQL,
     "field_error_counts": FIELD_ERROR_COUNTS_SQL,
+    "full_run": FULL_RUN_SQL,
 }
