@@ -423,6 +423,14 @@ UNION ALL SELECT 'most_prescribed_quantities', (SELECT count(DISTINCT ndc) FROM
 """
 )
 
+STREAMING_REVERT_MATCHES_SQL = (
+    _WITH
+    + """
+SELECT c.id, c.npi, c.ndc, r.id AS revert_id, r.ts AS revert_timestamp
+FROM vc c JOIN vr r ON c.id = r.claim_id
+"""
+)
+
 # Report name -> SQL stating its exact result.
 REFERENCE_SQL = {
     "conformed_claims": CONFORMED_CLAIMS_SQL,
@@ -464,4 +472,10 @@ REFERENCE_SQL = {
     "rejected_rows": REJECTED_ROWS_SQL,
     "field_error_counts": FIELD_ERROR_COUNTS_SQL,
     "full_run": FULL_RUN_SQL,
+    "incremental_metrics_merge": CLAIM_METRICS_SQL,
+    "streaming_claim_metrics": CLAIM_METRICS_SQL,
+    "streaming_revert_matches": STREAMING_REVERT_MATCHES_SQL,
+    "streaming_common_quantities": COMMON_QUANTITIES_SQL,
+    "streaming_top_chains": TOP_CHAINS_SQL,
+    "streaming_claim_quarantine": CONFORMED_CLAIMS_SQL,
 }
