@@ -27,10 +27,6 @@ NULL_TOKENS = (
     "nan", "null",
 )
 
-_POS_INF = F.lit(float("inf"))
-_NEG_INF = F.lit(float("-inf"))
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,7 +34,7 @@ def _col(c: Column | str) -> Column:
 def is_finite(c: Column | str) -> Column:
     """True for a number that is neither NaN nor infinite (null stays null)."""
     c = _col(c)
-    return ~F.isnan(c) & (c != _POS_INF) & (c != _NEG_INF)
+    return ~F.isnan(c) & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf")))
 
 
 def parse_number(c: Column | str) -> Column:
