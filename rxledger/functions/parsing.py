@@ -27,6 +27,7 @@ NULL_TOKENS = (
     "nan", "null",
 )
 
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
