@@ -49,6 +49,15 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+CLAIM_KEYS_SCHEMA = "id string, npi string, ndc string, n bigint, commit bigint"
+REVERT_KEYS_SCHEMA = "claim_id string, n bigint, commit bigint"
+TOTALS_SCHEMA = (
+    "npi string, ndc string, fills bigint, price_sum double, unit_sum double, unit_n bigint, "
+    "reverted bigint, commit bigint"
+)
+SCHEMAS = {"claim_keys": CLAIM_KEYS_SCHEMA, "revert_keys": REVERT_KEYS_SCHEMA, "totals": TOTALS_SCHEMA}
+
+
 def delivery_date(file: Column) -> Column:
     """Delivery date folder of a delivery file path (``<dataset>/<date>/<name>``)."""
     return F.regexp_extract(file, r"^[^/]+/([^/]+)/", 1)
@@ -96,17 +105,20 @@ class MetricsStore:
         rows = pending.select(delivery_date(F.col("file")).alias("delivery"), "file", "dataset").collect()
         return sorted((r["delivery"], r["file"], r["dataset"]) for r in rows)
 
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
     def _read_commits(self, name: str, before: int) -> DataFrame | None:
         if not self._exists(name):
             return None
-        return self.spark.read.parquet(self._path(name)).where(F.col("commit") < before).drop("commit")
+        return self._read(name).where(F.col("commit") < before).drop("commit")
 
     def totals(self, commit: int | None = None) -> DataFrame | None:
         """Summed totals per (npi, ndc) after ``commit`` (default: the last)."""
         commit = self.last_commit() if commit is None else commit
         if commit == 0:
             return None
-        return self.spark.read.parquet(self._path("totals")).where(F.col("commit") == commit).drop("commit")
+        return self._read("totals").where(F.col("commit") == commit).drop("commit")
 
     def metrics(self) -> DataFrame:
         """The current metrics table: fills, total_price, avg_price, reverted
