@@ -39,10 +39,12 @@ def is_finite(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Finite double for text matching the number rule, else null."""
+    """Finite double for text matching the number rule, else null. (Text
+    matching the rule always casts and is never NaN; only an out-of-range
+    exponent gives an infinity.)"""
     c = _col(c)
     value = c.try_cast("double")
-    return F.when(c.rlike(NUMBER_PATTERN) & is_finite(value), value)
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_timestamp(c: Column | str) -> Column:

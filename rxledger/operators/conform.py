@@ -50,6 +50,33 @@ def revert_values() -> dict[str, Column]:
     }
 
 
+def claim_casts() -> dict[str, Column]:
+    """Typed claim values for rows already known valid: a text that passed
+    its rule always casts, so the rules need not run again."""
+    return {
+        "id": F.col("id"),
+        "npi": F.col("npi"),
+        "ndc": F.col("ndc"),
+        "price": F.col("price").try_cast("double"),
+        "quantity": F.col("quantity").try_cast("double"),
+        "timestamp": F.col("timestamp").try_cast("timestamp_ntz"),
+    }
+
+
+def revert_casts() -> dict[str, Column]:
+    """Typed revert values for rows already known valid."""
+    return {
+        "id": F.col("id"),
+        "claim_id": F.col("claim_id"),
+        "timestamp": F.col("timestamp").try_cast("timestamp_ntz"),
+    }
+
+
+def pharmacy_casts() -> dict[str, Column]:
+    """Roster values for rows already known valid (kept as written)."""
+    return {c: F.col(c) for c in PHARMACY_COLUMNS}
+
+
 VALUE_RULES = {
     "pharmacies": pharmacy_values,
     "claims": claim_values,
@@ -74,26 +101,28 @@ def bad_columns(values: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(v.isNull(), F.lit(name)) for name, v in values.items()]))
 
 
-def _conform(raw: DataFrame, values: Mapping[str, Column], keep_file: bool) -> DataFrame:
-    cols = [v.alias(name) for name, v in values.items()]
-    if keep_file:
+def _conform(raw: DataFrame, values: Mapping[str, Column], casts: Mapping[str, Column]) -> DataFrame:
+    """Keep rows passing every rule, then type them with plain casts. The
+    rules run once, in the filter; the projection only casts."""
+    cols = [v.alias(name) for name, v in casts.items()]
+    if "file" in raw.columns:
         cols.append(F.col("file"))
     return raw.where(all_valid(values)).select(*cols)
 
 
 def conform_pharmacies(raw: DataFrame) -> DataFrame:
     """Roster lines whose chain and npi are both present, kept as written."""
-    return _conform(raw, pharmacy_values(), "file" in raw.columns)
+    return _conform(raw, pharmacy_values(), pharmacy_casts())
 
 
 def conform_claims(raw: DataFrame) -> DataFrame:
     """Claims whose six values are all valid, typed; repeats stay."""
-    return _conform(raw, claim_values(), "file" in raw.columns)
+    return _conform(raw, claim_values(), claim_casts())
 
 
 def conform_reverts(raw: DataFrame) -> DataFrame:
     """Reverts whose id, claim_id and timestamp are valid, typed; repeats stay."""
-    return _conform(raw, revert_values(), "file" in raw.columns)
+    return _conform(raw, revert_values(), revert_casts())
 
 
 CONFORMERS = {
