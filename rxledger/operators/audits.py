@@ -129,3 +129,26 @@ def legacy_key_collisions(claims: DataFrame, pharmacies: DataFrame) -> DataFrame
         F.array_sort(F.collect_list("value")).alias("written")
     )
     return folded.where(F.size("written") >= 2)
+
+
+def delivery_delay_days(claims: DataFrame) -> DataFrame:
+    """Claims with ``delay_days``: days from the claim's date to the date of
+    the delivery folder its file sits in (``<dataset>/<yyyy-MM-dd>/<name>``);
+    null when the path carries no date."""
+    delivered = F.try_to_date(F.regexp_extract("file", r"^[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    return claims.withColumn("delay_days", F.datediff(delivered, F.to_date("timestamp")))
+
+
+def late_deliveries(claims: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per (npi, ndc) with late claims: claim rows, claims delivered more than
+    ``late_after_days`` days after their own date, and the longest delay."""
+    delays = delivery_delay_days(claims)
+    late = F.col("delay_days") > late_after_days
+    per_pair = delays.groupBy("npi", "ndc").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if(late).alias("late_claims"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+    return per_pair.where(F.col("late_claims") > 0).select(
+        "npi", "ndc", "claims", "late_claims", F.col("max_delay_days").cast("int").alias("max_delay_days")
+    )

@@ -152,3 +152,10 @@ def chain_drug_metrics(claims: DataFrame, reverts: DataFrame, pharmacies: DataFr
 def claim_unit_prices(claims: DataFrame) -> DataFrame:
     """Every valid claim with its unrounded unit price."""
     return claims.select("id", "npi", "ndc", "price", "quantity", unit_price().alias("unit_price"))
+
+
+def monthly_drug_metrics(claims: DataFrame, reverts: DataFrame) -> DataFrame:
+    """Per drug and calendar month of the claim (``yyyy-MM``): claim metrics
+    over that month's claims, rounded as claim metrics are."""
+    dated = claims.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
+    return finish_metrics(pharmacy_drug_totals(dated, reverts, keys=("ndc", "month")), ("ndc", "month"))

@@ -305,3 +305,17 @@ def landing_claim_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim metrics computed straight from the landing folder's files."""
     v = landing.landing_tables(_landing(spark, tables_dir))
     return metrics.claim_metrics(v.claims, v.reverts)
+
+
+# --- added reports -------------------------------------------------------------
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pharmacy and drug pairs with claims delivered late, with the delay."""
+    return audits.late_deliveries(read_valid(spark, tables_dir).claims)
+
+
+def monthly_drug_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim metrics per drug and calendar month."""
+    v = read_valid(spark, tables_dir)
+    return metrics.monthly_drug_metrics(v.claims, v.reverts)

@@ -431,6 +431,33 @@ FROM vc c JOIN vr r ON c.id = r.claim_id
 """
 )
 
+LATE_DELIVERIES_SQL = (
+    _WITH
+    + """
+, d AS (
+  SELECT npi, ndc,
+         datediff('day', CAST(ts AS DATE),
+                  TRY_CAST(regexp_extract(file, '^[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE)) AS delay
+  FROM vc
+)
+SELECT npi, ndc, count(*)::BIGINT AS claims, count_if(delay > 1)::BIGINT AS late_claims,
+       max(delay)::INT AS max_delay_days
+FROM d GROUP BY npi, ndc HAVING count_if(delay > 1) > 0
+"""
+)
+
+MONTHLY_DRUG_METRICS_SQL = (
+    _WITH
+    + """
+SELECT ndc, strftime(ts, '%Y-%m') AS month, count(*)::BIGINT AS fills,
+       round_even(sum(price) * 100, 0) / 100 AS total_price,
+       round_even(avg(unit_price) * 100, 0) / 100 AS avg_price,
+       coalesce(sum(rc.n), 0)::BIGINT AS reverted
+FROM vc LEFT JOIN rc ON vc.id = rc.claim_id
+GROUP BY ndc, strftime(ts, '%Y-%m')
+"""
+)
+
 # Report name -> SQL stating its exact result.
 REFERENCE_SQL = {
     "conformed_claims": CONFORMED_CLAIMS_SQL,
@@ -478,4 +505,6 @@ REFERENCE_SQL = {
     "streaming_common_quantities": COMMON_QUANTITIES_SQL,
     "streaming_top_chains": TOP_CHAINS_SQL,
     "streaming_claim_quarantine": CONFORMED_CLAIMS_SQL,
+    "late_deliveries": LATE_DELIVERIES_SQL,
+    "monthly_drug_metrics": MONTHLY_DRUG_METRICS_SQL,
 }
