@@ -21,7 +21,7 @@ from rxledger.functions.parsing import (
     parse_number,
     parse_timestamp,
 )
-from rxledger.layouts import CLAIM_COLUMNS, PHARMACY_COLUMNS, REVERT_COLUMNS
+from rxledger.layouts import PHARMACY_COLUMNS
 
 
 def pharmacy_values() -> dict[str, Column]:

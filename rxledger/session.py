@@ -17,12 +17,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings the jobs are designed for: adaptive execution (runtime broadcast,
-# partition coalescing, skew-join splitting) and UTC session time.
+# partition coalescing towards 256 MB, skew-join splitting), UTC session time,
+# and the RocksDB state store, which keeps large stream-join state off the JVM
+# heap. Leave spark.sql.shuffle.partitions to the cluster (a few times its
+# cores); adaptive execution coalesces small partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

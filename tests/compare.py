@@ -42,6 +42,11 @@ def _key(row):
     return repr(_coarse(row))
 
 
+def sorted_rows(rows) -> list:
+    """Python rows (tuples) normalised and sorted like :func:`spark_rows`."""
+    return sorted((_norm(tuple(r)) for r in rows), key=_key)
+
+
 def spark_rows(df: DataFrame) -> list:
     return sorted((_norm(r) for r in df.collect()), key=_key)
 

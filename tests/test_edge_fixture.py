@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from rxledger.operators import conform, metrics, ranking
+from rxledger.operators import audits, conform, metrics, ranking
 from tests.edge_tables import edge_tables
 
 INF = math.inf
@@ -92,8 +92,6 @@ def test_net_metrics_drop_reverted_claims(valid):
 
 
 def test_orphan_reverts_tell_rejected_from_absent(raw, valid):
-    from rxledger.operators import audits
-
     got = [(r["id"], r["claim_state"]) for r in audits.orphan_reverts(raw.claims, valid.reverts).collect()]
     assert got == [("r3", "rejected")]
 
