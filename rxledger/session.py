@@ -62,10 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder before running stateful jobs")
-    root = tempfile.mkdtemp(prefix="rxledger-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxledger-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
