@@ -1,6 +1,6 @@
 """Data-quality audits over claims, reverts and the roster: repeated ids,
-orphan and early reverts, unknown pharmacies, roster conflicts and legacy
-identifier collisions.
+orphan and early reverts, unknown pharmacies, roster conflicts, legacy
+identifier collisions, late deliveries and price outliers.
 
 Each audit reduces its input with a partial aggregate before any shuffle join
 (a repeated id collapses map-side), and only keys that survive the audit are
@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.parsing import legacy_identifier
+from rxledger.functions.parsing import is_finite, legacy_identifier
+from rxledger.functions.pricing import unit_price
 from rxledger.operators.conform import all_valid, claim_values
-from rxledger.operators.matching import revert_counts_by_claim, roster_npis
+from rxledger.operators.matching import broadcast_if_small, revert_counts_by_claim, roster_npis
+from rxledger.session import checkpoint_root
 
 
 def reverted_claims(claims: DataFrame, reverts: DataFrame) -> DataFrame:
@@ -152,3 +154,35 @@ def late_deliveries(claims: DataFrame, late_after_days: int = 1) -> DataFrame:
     return per_pair.where(F.col("late_claims") > 0).select(
         "npi", "ndc", "claims", "late_claims", F.col("max_delay_days").cast("int").alias("max_delay_days")
     )
+
+
+# How far (as a factor either way) a unit price may sit from its drug's median
+# before the claim is reported as a price outlier.
+OUTLIER_FACTOR = 10.0
+
+# Accuracy of the per-drug median sketch: rank error at most 1/accuracy of the
+# drug's claims; groups up to this size get the exact lower median.
+MEDIAN_ACCURACY = 10_000
+
+
+def price_outliers(claims: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Valid claims whose positive, finite unit price is more than ``factor``
+    times above or below the median unit price of their drug.
+
+    The median per drug is ``percentile_approx`` (a mergeable quantile
+    sketch, built partially per task, so a drug holding many claims never
+    gathers them in one place). The per-drug medians are checkpointed to the
+    shared checkpoint folder (computed once), then joined back to the claims,
+    broadcast after a size check."""
+    priced = claims.select("id", "npi", "ndc", unit_price().alias("unit_price")).where(
+        is_finite("unit_price") & (F.col("unit_price") > 0)
+    )
+    checkpoint_root(claims.sparkSession)
+    medians = priced.groupBy("ndc").agg(
+        F.percentile_approx("unit_price", 0.5, MEDIAN_ACCURACY).alias("drug_median")
+    ).checkpoint()
+    joined = priced.join(broadcast_if_small(medians), "ndc")
+    ratio = F.col("unit_price") / F.col("drug_median")
+    return joined.select("id", "npi", "ndc", "unit_price", "drug_median", ratio.alias("ratio")).where(
+        (F.col("ratio") > factor) | (F.col("ratio") < 1 / factor)
+    )

@@ -319,3 +319,8 @@ def monthly_drug_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim metrics per drug and calendar month."""
     v = read_valid(spark, tables_dir)
     return metrics.monthly_drug_metrics(v.claims, v.reverts)
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims priced far from their drug's median unit price."""
+    return audits.price_outliers(read_valid(spark, tables_dir).claims)

@@ -458,6 +458,17 @@ GROUP BY ndc, strftime(ts, '%Y-%m')
 """
 )
 
+PRICE_OUTLIERS_SQL = (
+    _WITH
+    + """
+, priced AS (SELECT id, npi, ndc, unit_price FROM vc WHERE isfinite(unit_price) AND unit_price > 0),
+med AS (SELECT ndc, quantile_disc(unit_price, 0.5) AS drug_median FROM priced GROUP BY ndc)
+SELECT id, npi, ndc, unit_price, drug_median, unit_price / drug_median AS ratio
+FROM priced JOIN med USING (ndc)
+WHERE unit_price / drug_median > 10 OR unit_price / drug_median < 0.1
+"""
+)
+
 # Report name -> SQL stating its exact result.
 REFERENCE_SQL = {
     "conformed_claims": CONFORMED_CLAIMS_SQL,
@@ -507,4 +518,5 @@ REFERENCE_SQL = {
     "streaming_claim_quarantine": CONFORMED_CLAIMS_SQL,
     "late_deliveries": LATE_DELIVERIES_SQL,
     "monthly_drug_metrics": MONTHLY_DRUG_METRICS_SQL,
+    "price_outliers": PRICE_OUTLIERS_SQL,
 }
