@@ -159,3 +159,14 @@ def monthly_drug_metrics(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     over that month's claims, rounded as claim metrics are."""
     dated = claims.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
     return finish_metrics(pharmacy_drug_totals(dated, reverts, keys=("ndc", "month")), ("ndc", "month"))
+
+
+def chain_revert_rates(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Per chain: fills and matched reverts of its pharmacies' claims (a
+    claim counts once per roster line of its pharmacy) and revert_rate =
+    reverted / fills, unrounded."""
+    joined = pharmacy_drug_totals(claims, reverts).join(roster(pharmacies), "npi")
+    per_chain = joined.groupBy("chain").agg(
+        F.sum("fills").cast("bigint").alias("fills"), F.sum("reverted").cast("bigint").alias("reverted")
+    )
+    return per_chain.select("chain", "fills", "reverted", (F.col("reverted") / F.col("fills")).alias("revert_rate"))

@@ -324,3 +324,9 @@ def monthly_drug_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims priced far from their drug's median unit price."""
     return audits.price_outliers(read_valid(spark, tables_dir).claims)
+
+
+def chain_revert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fills, matched reverts and revert rate per chain."""
+    v = read_valid(spark, tables_dir)
+    return metrics.chain_revert_rates(v.claims, v.reverts, v.pharmacies)

@@ -469,6 +469,16 @@ WHERE unit_price / drug_median > 10 OR unit_price / drug_median < 0.1
 """
 )
 
+CHAIN_REVERT_RATES_SQL = (
+    _WITH
+    + """
+SELECT p.chain, count(*)::BIGINT AS fills, coalesce(sum(rc.n), 0)::BIGINT AS reverted,
+       coalesce(sum(rc.n), 0) / count(*) AS revert_rate
+FROM vc c JOIN vp p ON c.npi = p.npi LEFT JOIN rc ON c.id = rc.claim_id
+GROUP BY p.chain
+"""
+)
+
 # Report name -> SQL stating its exact result.
 REFERENCE_SQL = {
     "conformed_claims": CONFORMED_CLAIMS_SQL,
@@ -519,4 +529,5 @@ REFERENCE_SQL = {
     "late_deliveries": LATE_DELIVERIES_SQL,
     "monthly_drug_metrics": MONTHLY_DRUG_METRICS_SQL,
     "price_outliers": PRICE_OUTLIERS_SQL,
+    "chain_revert_rates": CHAIN_REVERT_RATES_SQL,
 }
