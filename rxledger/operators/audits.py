@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from rxledger.functions.parsing import is_finite, legacy_identifier
 from rxledger.functions.pricing import unit_price
 from rxledger.operators.conform import all_valid, claim_values
-from rxledger.operators.matching import broadcast_if_small, revert_counts_by_claim, roster_npis
+from rxledger.operators.matching import broadcast_if_small, revert_counts_by_claim, roster_npis, small_side
 from rxledger.session import checkpoint_root
 
 
 def reverted_claims(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     """Per distinct valid claim id named by a valid revert: the revert rows
     naming it and their first and last timestamps. Reverts are counted per
-    claim id first, then kept when the id is a valid claim (semi join), so
-    repeated claim rows do not multiply them."""
+    claim id first, then kept when the id is a valid claim: a semi join with
+    the distinct valid ids, so repeated claim rows neither multiply the counts
+    nor pile a hot id into one task."""
     counts = revert_counts_by_claim(reverts).withColumnRenamed("claim_id", "id")
-    return counts.join(claims.select("id"), "id", "left_semi").select(
+    return counts.join(claims.select("id").distinct(), "id", "left_semi").select(
         "id", F.col("reverts").cast("bigint").alias("reverts"), "first_reverted_at", "last_reverted_at"
     )
 
@@ -44,9 +45,10 @@ def orphan_reverts(raw_claims: DataFrame, reverts: DataFrame) -> DataFrame:
     """Valid reverts whose claim_id is no valid claim's id, with claim_state
     'rejected' (the id was received but every row was invalid) or 'absent'
     (never received). One aggregate of the raw claims per id says whether any
-    of its rows is valid; reverts then left-join it once."""
+    of its rows is valid (materialized, so a hot claim id among the reverts
+    can be split by adaptive execution); reverts then left-join it once."""
     valid = all_valid(claim_values())
-    per_id = raw_claims.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(valid).alias("any_valid"))
+    per_id = small_side(raw_claims.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(valid).alias("any_valid")))
     r = reverts.select("id", "claim_id", "timestamp")
     joined = r.join(per_id.withColumnRenamed("id", "cid"), r["claim_id"] == F.col("cid"), "left")
     return joined.where(F.col("any_valid").isNull() | ~F.col("any_valid")).select(

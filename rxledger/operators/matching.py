@@ -2,9 +2,13 @@
 
 Reverts are always reduced to one row per ``claim_id`` before they meet the
 claims, so a claim named by many reverts never fans out into many joined rows
-(and a hot claim id collapses in the map-side partial aggregate). The roster is
-a small dimension: it is broadcast only after a bounded count proves it small;
-otherwise Spark plans a shuffle join and adaptive execution handles skew.
+(and a hot claim id collapses in the map-side partial aggregate).
+
+A reduced side (revert counts, distinct roster npis) is materialized once in
+the shared checkpoint folder (:func:`small_side`). It is then broadcast when a
+bounded count proves it small. Otherwise the join is a shuffle join between
+two plain shuffles, which adaptive execution can split when one key of the
+large side is hot; with an aggregate directly under the join it could not.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.pricing import unit_price
+from rxledger.session import checkpoint_root
 
 # Session setting that bounds how many roster rows may be broadcast.
 BROADCAST_ROWS_SETTING = "rxledger.broadcast.maxRows"
@@ -32,6 +37,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Materialize a reduced join side in the shared checkpoint folder, then
+    broadcast it if it has at most ``max_rows`` rows; a larger one is joined
+    by shuffle, where skewed partitions of the other side can be split."""
+    checkpoint_root(df.sparkSession)
+    return broadcast_if_small(df.checkpoint(), max_rows)
+
+
 def revert_counts_by_claim(reverts: DataFrame) -> DataFrame:
     """One row per revert ``claim_id``: number of revert rows naming it and
     the first and last revert timestamps."""
@@ -46,7 +59,7 @@ def with_revert_counts(claims: DataFrame, reverts: DataFrame, keep: list[str]) -
     """Claims (columns ``keep``) with ``n_reverts``: how many valid revert rows
     name each claim row exactly; 0 when none. Left join on the pre-counted
     reverts, so the row count equals the claim row count."""
-    counts = reverts.groupBy(F.col("claim_id").alias("rid")).agg(F.count(F.lit(1)).alias("n_reverts"))
+    counts = small_side(reverts.groupBy(F.col("claim_id").alias("rid")).agg(F.count(F.lit(1)).alias("n_reverts")))
     c = claims.select(*keep)
     joined = c.join(counts, c["id"] == counts["rid"], "left")
     return joined.select(*[c[k] for k in keep], F.coalesce(counts["n_reverts"], F.lit(0)).alias("n_reverts"))
@@ -71,8 +84,9 @@ def roster(pharmacies: DataFrame) -> DataFrame:
 
 
 def roster_npis(pharmacies: DataFrame) -> DataFrame:
-    """Distinct npi of the valid roster, size-checked for broadcast."""
-    return broadcast_if_small(pharmacies.select("npi").distinct())
+    """Distinct npi of the valid roster, materialized and size-checked for
+    broadcast."""
+    return small_side(pharmacies.select("npi").distinct())
 
 
 def claims_with_chain(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
@@ -91,5 +105,5 @@ def known_claims(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
 def unreverted_claims(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     """Claims that no valid revert names (anti join on the distinct
     reverted ids); every row with a reverted id goes, repeats included."""
-    ids = reverts.select(F.col("claim_id").alias("id")).distinct()
+    ids = small_side(reverts.select(F.col("claim_id").alias("id")).distinct())
     return claims.join(ids, "id", "left_anti")

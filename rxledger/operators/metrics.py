@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rxledger.functions.parsing import legacy_identifier
 from rxledger.functions.pricing import mean_or_null, round_cents, unit_price
 from rxledger.operators.matching import (
-    broadcast_if_small,
     known_claims,
     roster,
+    roster_npis,
     unreverted_claims,
     with_revert_counts,
 )
@@ -126,7 +126,7 @@ def pharmacy_metrics(claims: DataFrame, reverts: DataFrame, pharmacies: DataFram
         round_cents(F.sum("price_sum")).alias("total_price"),
         F.sum("reverted").cast("bigint").alias("reverted"),
     )
-    known = broadcast_if_small(pharmacies.select(F.col("npi").alias("rnpi")).distinct())
+    known = roster_npis(pharmacies).withColumnRenamed("npi", "rnpi")
     joined = per_pharmacy.join(known, per_pharmacy["npi"] == known["rnpi"], "left")
     return joined.select(
         "npi", "fills", "drugs", "total_price", "reverted", known["rnpi"].isNotNull().alias("known")

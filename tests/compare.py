@@ -55,8 +55,11 @@ def duckdb_rows(tables_dir: str, sql: str) -> list:
     con = duckdb.connect()
     for t in TABLES:
         p = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+        if os.path.isdir(p):
+            p = os.path.join(p, "*.parquet")
+        elif not os.path.exists(p):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     rows = con.execute(sql).fetchall()
     con.close()
     return sorted((_norm(r) for r in rows), key=_key)
