@@ -1,42 +1,60 @@
 """Bounded-memory summaries of quantities and pharmacies per drug.
 
-Per-drug quantity counts are reduced with Spark's hash aggregate: each task
-keeps one counter per distinct (drug, quantity) it has seen, partial counters
-are merged after the shuffle, and the aggregate spills to disk when memory is
-short, so memory is bounded by distinct pairs, not by claims. The counts are
-therefore exact, which meets every error bound a frequency sketch promises.
-Distinct pharmacies per drug use HyperLogLog++ (``approx_count_distinct``),
-whose state is a fixed-size register array per drug.
+Quantities per drug use Spark's frequent-items sketch (``approx_top_k``): each
+task keeps at most ``TRACKED_ITEMS`` counters per drug, sketches of the same
+drug merge after the shuffle, and a count's error stays within about
+3.5 / ``TRACKED_ITEMS`` of the drug's claims, so a drug holding many claims or
+many distinct quantities never needs memory beyond its sketch. Distinct
+pharmacies per drug use HyperLogLog++ (``approx_count_distinct``), whose state
+is a fixed-size register array per drug.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.operators.ranking import quantity_counts
+# Counters each frequent-items sketch keeps per drug (error about 0.35% of the
+# drug's claims, well inside 1%).
+TRACKED_ITEMS = 1000
+
+# Most items a drug can hold at 4.5% support or more, with room to spare.
+FREQUENT_ITEMS = 32
 
 # Relative standard deviation of the HyperLogLog++ sketch (about 16k
 # registers per drug); keeps the error well inside 5% of the exact count.
 DISTINCT_RSD = 0.01
 
 
+def _quantity_sketch(k: int) -> Column:
+    """Top-k (item, count) estimates of a drug's quantities; ``+ 0.0`` makes
+    -0.0 and 0.0 one value, as numbers compare."""
+    return F.call_function("approx_top_k", F.col("quantity") + F.lit(0.0), F.lit(k), F.lit(TRACKED_ITEMS))
+
+
 def approx_top_quantity(claims: DataFrame) -> DataFrame:
-    """Per drug: the most prescribed quantity (smallest on ties) and its
-    claim count."""
-    counts = quantity_counts(claims)
-    best = counts.groupBy("ndc").agg(F.max(F.struct("claims", (-F.col("quantity")).alias("neg_q"))).alias("b"))
-    return best.select("ndc", (-F.col("b.neg_q")).alias("quantity"), F.col("b.claims").cast("bigint").alias("approx_claims"))
-
-
-def approx_quantity_frequencies(claims: DataFrame, support: float = 0.05) -> DataFrame:
-    """Per drug: every quantity holding at least ``support`` of the drug's
-    claims, with its claim count."""
-    counts = quantity_counts(claims)
-    w = Window.partitionBy("ndc")
-    with_total = counts.select("ndc", "quantity", "claims", F.sum("claims").over(w).alias("n"))
-    return with_total.where(F.col("claims") >= F.lit(support) * F.col("n")).select(
-        "ndc", "quantity", F.col("claims").cast("bigint").alias("approx_claims")
+    """Per drug: the quantity with the largest estimated claim count, and
+    that estimate."""
+    top = claims.groupBy("ndc").agg(_quantity_sketch(1).alias("top"))
+    best = F.get(F.col("top"), 0)
+    return top.select(
+        "ndc", best["item"].cast("double").alias("quantity"), best["count"].cast("bigint").alias("approx_claims")
+    )
+
+
+def approx_quantity_frequencies(claims: DataFrame, support: float = 0.05, floor: float = 0.04) -> DataFrame:
+    """Per drug: the quantities holding about ``support`` or more of the
+    drug's claims, with estimated counts. An estimate is kept when it reaches
+    the middle of ``floor`` and ``support``; the sketch error is far smaller
+    than that gap, so every quantity at ``support`` or more is kept and none
+    below ``floor``."""
+    per_drug = claims.groupBy("ndc").agg(
+        F.count(F.lit(1)).alias("n"), _quantity_sketch(FREQUENT_ITEMS).alias("items")
+    )
+    items = per_drug.select("ndc", "n", F.explode("items").alias("it"))
+    cut = (support + floor) / 2
+    return items.where(F.col("it.count") >= F.lit(cut) * F.col("n")).select(
+        "ndc", F.col("it.item").cast("double").alias("quantity"), F.col("it.count").cast("bigint").alias("approx_claims")
     )
 
 
