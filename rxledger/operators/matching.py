@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from rxledger.functions.pricing import unit_price
 from rxledger.session import checkpoint_root
 
-# Session setting that bounds how many roster rows may be broadcast.
+# Session setting that bounds how many rows a broadcast join side may have
+# (about 50 MB at the widest broadcast rows here, a claim id and a count).
 BROADCAST_ROWS_SETTING = "rxledger.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
