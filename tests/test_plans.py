@@ -46,7 +46,7 @@ def test_top_k_is_cut_before_the_shuffle(spark, sf0001):
 
 
 def test_windows_are_partitioned(spark, sf0001):
-    for name in ("all_chains_ranked", "quantity_ranking", "cheapest_pharmacies", "approx_quantity_frequencies"):
+    for name in ("all_chains_ranked", "quantity_ranking", "cheapest_pharmacies", "common_quantities_top5"):
         plan = getattr(queries, name)(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
         windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
         assert windows and all("windowspecdefinition(ndc" in line for line in windows)
