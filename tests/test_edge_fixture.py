@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
 from rxledger.operators import audits, conform, metrics, ranking
+from rxledger.plans import jobs
+from rxledger.sources.tables import ValidTables
 from tests.edge_tables import edge_tables
 
 INF = math.inf
@@ -100,3 +103,15 @@ def test_results_do_not_depend_on_partitioning(spark, valid):
     base = sorted(map(tuple, metrics.claim_metrics(valid.claims, valid.reverts).collect()))
     spread = metrics.claim_metrics(valid.claims.repartition(7), valid.reverts.repartition(3))
     assert sorted(map(tuple, spread.collect())) == base
+
+
+def test_no_reverts_gives_zero_reverted(valid):
+    rows = metrics.claim_metrics(valid.claims, valid.reverts.limit(0)).collect()
+    assert rows and all(r["reverted"] == 0 for r in rows)
+
+
+def test_no_claims_writes_nothing(spark, valid, scratch):
+    empty = ValidTables(valid.pharmacies, valid.claims.limit(0), valid.reverts)
+    counts = {r["output"]: r["rows"] for r in jobs.write_outputs(spark, empty, scratch).collect()}
+    assert counts == {"metrics": 0, "top_chains": 0, "most_prescribed_quantities": 0}
+    assert not os.listdir(scratch)
