@@ -9,6 +9,8 @@ claims/*.json, reverts/*.json) or a folder of raw Parquet tables
 * ``recommend`` - the two cheapest chains per drug
 * ``common``    - each drug's quantities by frequency
 * ``run``       - all three outputs from one validated load
+* ``conform``   - (``--tables`` only) typed valid rows and rejected rows as
+  received, one table per dataset partitioned by status
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from rxledger.sources.tables import RawTables
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rxledger", description="Pharmacy claims analytics on Spark.")
-    p.add_argument("command", choices=["validate", "metrics", "recommend", "common", "run"])
+    p.add_argument("command", choices=["validate", "metrics", "recommend", "common", "run", "conform"])
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--input", help="folder of raw input files (pharmacies/, claims/, reverts/)")
     src.add_argument("--tables", help="folder of raw Parquet tables")
@@ -37,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
     if args.input:
+        if args.command == "conform":
+            print("conform reads raw tables: use --tables", file=sys.stderr)
+            return 2
         files = landing.read_landing_folder(spark, args.input)
         if args.command == "validate":
             report = landing.landing_validation(files)
@@ -46,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
         else:
             tables = landing.landing_tables(files)
     else:
+        if args.command == "conform":
+            jobs.write_conformed(spark, args.tables, args.output)
+            print(f"conformed tables written under {args.output}")
+            return 0
         raw = RawTables.read(spark, args.tables)
         if args.command == "validate":
             report = conform.dataset_validation(raw.pharmacies, raw.claims, raw.reverts)
