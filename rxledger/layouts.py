@@ -21,9 +21,6 @@ DECLARED_COLUMNS = {
 
 DATASETS = ("pharmacies", "claims", "reverts")
 
-# File format of each dataset in a landing folder.
-DATASET_FORMAT = {"pharmacies": "csv", "claims": "json", "reverts": "json"}
-
 
 def _strings(names, extra=("file",)) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in (*names, *extra)])

@@ -22,9 +22,6 @@ from rxledger.operators.matching import (
     with_revert_counts,
 )
 
-METRIC_COLUMNS = ("fills", "total_price", "avg_price", "reverted")
-
-
 def pharmacy_drug_totals(
     claims: DataFrame, reverts: DataFrame | None = None, keys: tuple[str, ...] = ("npi", "ndc")
 ) -> DataFrame:

@@ -409,10 +409,6 @@ UNION ALL SELECT 'reverts', 'timestamp', count_if(raw_ts IS NULL), count_if(raw_
 """
 )
 
-APPROX_DRUG_PHARMACY_COUNTS_EXACT_SQL = (
-    _WITH + "SELECT ndc, count(DISTINCT npi)::BIGINT AS approx_pharmacies FROM vc GROUP BY ndc"
-)
-
 FULL_RUN_SQL = (
     _WITH
     + _CHAIN_RANK.format(claims="vc")
