@@ -30,6 +30,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # batch jobs need no web server; pass {"spark.ui.enabled": "true"} to get one
+    "spark.ui.enabled": "false",
 }
 
 
