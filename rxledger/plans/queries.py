@@ -307,7 +307,7 @@ def landing_claim_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.claim_metrics(v.claims, v.reverts)
 
 
-# --- added reports -------------------------------------------------------------
+# --- trends, revert rates and further audits ------------------------------------
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
