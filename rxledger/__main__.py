@@ -11,33 +11,60 @@ claims/*.json, reverts/*.json) or a folder of raw Parquet tables
 * ``run``       - all three outputs from one validated load
 * ``conform``   - (``--tables`` only) typed valid rows and rejected rows as
   received, one table per dataset partitioned by status
+* ``stream-metrics`` - (``--claims`` and ``--reverts`` folders that Parquet
+  files land in) process what has landed since the last run, keeping state
+  under ``--state``, and write the current metrics under ``--output``; run it
+  on a schedule
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from rxledger.operators import conform
 from rxledger.plans import jobs
 from rxledger.session import build_session
 from rxledger.sources import landing
+from rxledger.sources.sinks import METRICS_FOLDER, write_json_records
 from rxledger.sources.tables import RawTables
+from rxledger.streaming.jobs import claim_metrics_stream
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rxledger", description="Pharmacy claims analytics on Spark.")
-    p.add_argument("command", choices=["validate", "metrics", "recommend", "common", "run", "conform"])
-    src = p.add_mutually_exclusive_group(required=True)
+    p.add_argument(
+        "command", choices=["validate", "metrics", "recommend", "common", "run", "conform", "stream-metrics"]
+    )
+    src = p.add_mutually_exclusive_group()
     src.add_argument("--input", help="folder of raw input files (pharmacies/, claims/, reverts/)")
     src.add_argument("--tables", help="folder of raw Parquet tables")
+    p.add_argument("--claims", help="stream-metrics: folder that raw claim Parquet files land in")
+    p.add_argument("--reverts", help="stream-metrics: folder that raw revert Parquet files land in")
+    p.add_argument("--state", help="stream-metrics: folder for stream checkpoints and deltas")
     p.add_argument("--output", default="output", help="output root for JSON records")
     return p
 
 
+def _stream_metrics(spark, args) -> int:
+    if not (args.claims and args.reverts and args.state):
+        print("stream-metrics needs --claims, --reverts and --state", file=sys.stderr)
+        return 2
+    result = claim_metrics_stream(spark, args.claims, args.reverts, args.state)
+    rows = write_json_records(result, os.path.join(args.output, METRICS_FOLDER), order_by=["npi", "ndc"])
+    print(f"stream-metrics: {rows} records written under {args.output}")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
+    if args.command == "stream-metrics":
+        return _stream_metrics(spark, args)
+    if not (args.input or args.tables):
+        print("give --input or --tables", file=sys.stderr)
+        return 2
     if args.input:
         if args.command == "conform":
             print("conform reads raw tables: use --tables", file=sys.stderr)
