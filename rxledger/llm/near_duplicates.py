@@ -36,8 +36,8 @@ BANDS, BAND_VALUES = 30, 5
 STEP = 10
 TOLERANCE = 1e-6
 BLOCK_TEXTS = 256
-TASK_BYTES = 8 << 20
-PAIRS_AT_ONCE = 1 << 20
+TASK_BYTES = 4 << 20
+PAIRS_AT_ONCE = 1 << 18
 
 
 def ngram_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,16 +168,18 @@ def text_links(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]
     """The distinct texts of ``rows`` (``id``, ``text``, ``node``) and the links found
     between them, as :func:`rxledger.llm.vectors.link_classes` takes them."""
     added = T.StructType([T.StructField("bands", T.ArrayType(T.LongType()))])
-    banded = with_text_columns(rows.where("node is not null"), "text", added, bands).drop("text")
-    distinct = saved(banded.groupBy("node").agg(F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id")))
+    banded = with_text_columns(rows.where("node is not null"), "text", added, bands).withColumn("bytes", F.octet_length("text")).drop("text")
+    distinct = saved(banded.groupBy("node").agg(F.first("bands").alias("bands"), F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id")))
 
     # bands that several texts share, and each text's block: part of its most shared band
     single = distinct.select("node", F.explode("bands").alias("band"))
     shared = single.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = saved(single.join(small_side(shared, 24), "band"))
     home = members.groupBy("node").agg(F.max(F.struct("size", "band")).alias("home"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.size") / BLOCK_TEXTS))
-    blocks = small_side(home.select("node", F.xxhash64("home.band", part).alias("block")), 24)
+    home = saved(home.select("node", "home.band"))
+    full = small_side(home.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("parts")), 24)
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    blocks = small_side(home.join(full, "band").select("node", F.xxhash64("band", part).alias("block")), 24)
 
     # pairs of blocks that share a band; a block alone is a pair with itself
     met = saved(members.join(blocks, "node").select("band", "block").distinct())
@@ -191,8 +193,8 @@ def text_links(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]
 
     texts = rows.select("node", "text").join(blocks, "node").groupBy("node", "block").agg(F.first("text").alias("text"))
     texts = texts.join(small_side(distinct.select("node", "copies").where("copies > 1"), 24), "node", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(1, size // TASK_BYTES)
+    met_bytes = distinct.select("node", "bytes").join(blocks, "node").groupBy("block").agg(F.sum("bytes").alias("bytes")).join(meetings, "block")
+    tasks = max(1, (met_bytes.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES)
     compare = CompareBlocks(threshold, fewest_agreements(threshold))
     compared = texts.join(meetings, "block").withColumn("task", F.pmod("pair", F.lit(tasks))).groupBy("task")
     found = saved(compared.applyInArrow(lambda table: compare(table), "node long, links long, root long"))
