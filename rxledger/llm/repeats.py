@@ -169,7 +169,7 @@ def repeated_runs(docs: DataFrame, text: str, size: int = WINDOW_WORDS) -> DataF
     buckets = max(1, total // BUCKET_BYTES)
     anchors = repeated_starts(texts, size, buckets, False).select("node", F.flatten("lists").alias("anchors"))
     anchors = small_side(anchors, 24 + 4 * F.size("anchors"))
-    found = repeated_starts(texts.join(anchors, "node"), size, max(1, buckets // 4), True)
+    found = repeated_starts(texts.join(anchors, "node"), size, max(1, buckets // 2), True)
     return found.mapInArrow(Runs(size), "node long, runs array<int>")
 
 
