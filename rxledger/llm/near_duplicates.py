@@ -171,11 +171,14 @@ def text_links(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]
     banded = with_text_columns(rows.where("node is not null"), "text", added, bands).withColumn("bytes", F.octet_length("text")).drop("text")
     distinct = saved(banded.groupBy("node").agg(F.first("bands").alias("bands"), F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id")))
 
-    # bands that several texts share, and each text's block: part of its most shared band
+    # bands that several texts share, and each text's block: part of the most shared
+    # band that it reaches, itself or through one neighbour
     single = distinct.select("node", F.explode("bands").alias("band"))
     shared = single.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = saved(single.join(small_side(shared, 24), "band"))
-    home = members.groupBy("node").agg(F.max(F.struct("size", "band")).alias("home"))
+    own = small_side(members.groupBy("node").agg(F.max(F.struct("size", "band")).alias("home")), 40)
+    reached = small_side(members.join(own, "node").groupBy("band").agg(F.max("home").alias("home")), 40)
+    home = members.select("node", "band").join(reached, "band").groupBy("node").agg(F.max("home").alias("home"))
     home = saved(home.select("node", "home.band"))
     full = small_side(home.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("parts")), 24)
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
