@@ -35,16 +35,6 @@ BUCKET_BYTES = 16 << 20
 ENTRIES = "bucket long, seen binary, asked binary, owner binary, start binary, texts array<long>"
 
 
-def _lists(texts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct texts and, for each, the list of its distinct starts."""
-    order = np.lexsort([starts, texts])
-    texts, starts = texts[order], starts[order]
-    new = np.append(True, (texts[1:] != texts[:-1]) | (starts[1:] != starts[:-1]))[: len(texts)]
-    texts, starts = texts[new], starts[new]
-    first = np.flatnonzero(np.append(True, texts[1:] != texts[:-1])[: len(texts)])
-    return texts[first], pa.ListArray.from_arrays(pa.array(np.append(first, len(texts)), pa.int32()), pa.array(starts, pa.int32()))
-
-
 @dataclass
 class Ask:
     """Packs the word sequences of a task's texts by bucket of their fingerprint.
@@ -116,8 +106,19 @@ class Ask:
         return pa.RecordBatch.from_arrays(columns, names=["bucket", "seen", "asked", "owner", "start", "texts"])
 
 
-def _answers(table: pa.Table, kind: type) -> pa.Table:
-    """The asked sequences of one bucket that occur elsewhere, by text."""
+def _sorted_pairs(nodes: np.ndarray, starts: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and start, with each text's group, in order."""
+    group = nodes % groups
+    order = np.lexsort([starts, nodes, group])
+    nodes, starts, group = nodes[order], starts[order], group[order]
+    new = np.append(True, (nodes[1:] != nodes[:-1]) | (starts[1:] != starts[:-1]))[: len(nodes)]
+    return nodes[new], starts[new], group[new]
+
+
+def _answers(table: pa.Table, kind: type, groups: int) -> pa.Table:
+    """The asked sequences of one bucket that occur elsewhere, packed by group of
+    texts: a text's sequences lie in many buckets, and a row for each would be
+    far more rows than texts."""
     seen, asked, texts, starts, settled = [], [], [], [], []
     for row in table.to_batches():
         for k in range(row.num_rows):
@@ -131,32 +132,45 @@ def _answers(table: pa.Table, kind: type) -> pa.Table:
     asked, settled, texts, starts = (np.concatenate(x) for x in (asked, settled, texts, starts))
     every = np.sort(np.concatenate([*seen, asked[~settled]]))
     hit = settled | (np.searchsorted(every, asked, side="right") - np.searchsorted(every, asked) > 1)
-    nodes, lists = _lists(texts[hit], starts[hit].astype(np.int64))
-    return pa.table({"node": nodes, "starts": lists})
-
-
-def repeated_starts(texts: DataFrame, size: int, buckets: int, anchored: bool) -> DataFrame:
-    """(node, lists): for each text with repeated sequences, the lists of their starts."""
+    nodes, starts, group = _sorted_pairs(texts[hit], starts[hit].astype(np.int32), groups)
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+    ends = np.append(first[1:], len(group))
+    return pa.table({
+        "texts": pa.array(group[first], pa.int64()),
+        "nodes": pa.array([nodes[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
+        "starts": pa.array([starts[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
+    })
+
+
+def _by_text(table: pa.Table, size: int | None) -> pa.Table:
+    """The starts of each text of one group; with ``size``, the runs of words that
+    windows of that size cover from there: [start, end, start, end, ...]."""
+    nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
+    starts = np.frombuffer(b"".join(table["starts"].to_pylist()), np.int32)
+    nodes, places, _ = _sorted_pairs(nodes, starts, 1)
+    text = np.append(True, nodes[1:] != nodes[:-1])[: len(nodes)]
+    if size is None:
+        first = np.flatnonzero(text)
+        found = nodes[first]
+        offsets = np.append(first, len(nodes))
+    else:
+        opens = np.flatnonzero(text | np.append(True, np.diff(places) > size)[: len(nodes)])
+        closes = np.append(opens[1:], len(nodes)) - 1
+        places = np.stack([places[opens], places[closes] + size], axis=1).reshape(-1)
+        first = np.flatnonzero(text[opens])
+        found = nodes[opens[first]]
+        offsets = 2 * np.append(first, len(opens))
+    return pa.table({"node": found, "places": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places, pa.int32()))})
+
+
+def repeated_places(texts: DataFrame, size: int, buckets: int, anchored: bool) -> DataFrame:
+    """(node, places): for each text with sequences that occur elsewhere, the blocks
+    that do or, with anchors, the runs of words that such windows cover."""
     kind = np.uint64 if anchored else np.uint32
+    covered = size if anchored else None
     entries = texts.mapInArrow(Ask(size, buckets, anchored), ENTRIES)
-    answers = entries.groupBy("bucket").applyInArrow(lambda table: _answers(table, kind), "node long, starts array<int>")
-    return answers.groupBy("node").agg(F.collect_set("starts").alias("lists"))
-
-
-@dataclass
-class Runs:
-    """Joins the repeated windows of each text into runs of words [start, end)."""
-
-    size: int
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = []
-            for lists in batch.column("lists"):
-                starts = np.unique(np.asarray(lists.values.flatten()))
-                gap = np.flatnonzero(np.diff(starts) > self.size)
-                runs.append(np.stack([starts[np.append(0, gap + 1)], starts[np.append(gap, len(starts) - 1)] + self.size], axis=1).reshape(-1))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(runs, pa.list_(pa.int32()))], names=["node", "runs"])
+    answers = entries.groupBy("bucket").applyInArrow(lambda table: _answers(table, kind, buckets), "texts long, nodes binary, starts binary")
+    return answers.groupBy("texts").applyInArrow(lambda table: _by_text(table, covered), "node long, places array<int>")
 
 
 def repeated_runs(docs: DataFrame, text: str, size: int = WINDOW_WORDS) -> DataFrame:
@@ -167,10 +181,9 @@ def repeated_runs(docs: DataFrame, text: str, size: int = WINDOW_WORDS) -> DataF
     texts = docs.select(F.xxhash64(text).alias("node"), F.col(text).alias("text")).where("text is not null")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)
-    anchors = repeated_starts(texts, size, buckets, False).select("node", F.flatten("lists").alias("anchors"))
+    anchors = repeated_places(texts, size, buckets, False).withColumnRenamed("places", "anchors")
     anchors = small_side(anchors, 24 + 4 * F.size("anchors"))
-    found = repeated_starts(texts.join(anchors, "node"), size, max(1, buckets // 2), True)
-    return found.mapInArrow(Runs(size), "node long, runs array<int>")
+    return repeated_places(texts.join(anchors, "node"), size, max(1, buckets // 2), True).withColumnRenamed("places", "runs")
 
 
 def _kept(text: str | None, runs: list[int] | None) -> tuple[int, int, str]:
