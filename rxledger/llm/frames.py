@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from rxledger.llm.words import slices
 from rxledger.session import checkpoint_root
 
-BROADCAST_BYTES = 48 << 20
+BROADCAST_BYTES = 8 << 20
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

@@ -31,6 +31,7 @@ from rxledger.llm.words import slices, split_words, window_starts, windows
 WINDOW_WORDS = 35
 BLOCK_WORDS = 18  # at most (WINDOW_WORDS + 1) / 2
 BUCKET_BYTES = 16 << 20
+TEXTS_SIDE_BYTES = 48 << 20  # up to here a broadcast spares a shuffle of all texts
 
 ENTRIES = "bucket long, seen binary, asked binary, owner binary, start binary, texts array<long>"
 
@@ -182,7 +183,7 @@ def repeated_runs(docs: DataFrame, text: str, size: int = WINDOW_WORDS) -> DataF
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)
     anchors = repeated_places(texts, size, buckets, False).withColumnRenamed("places", "anchors")
-    anchors = small_side(anchors, 24 + 4 * F.size("anchors"))
+    anchors = small_side(anchors, 24 + 4 * F.size("anchors"), TEXTS_SIDE_BYTES)
     return repeated_places(texts.join(anchors, "node"), size, max(1, buckets // 2), True).withColumnRenamed("places", "runs")
 
 
@@ -218,7 +219,7 @@ def without_repeats(docs: DataFrame, text: str, n_words: str, n_removed: str, ke
     the texts as given. Null texts have no words.
     """
     node, runs = free_name(docs, "_node"), free_name(docs, "_runs")
-    found = small_side(repeated_runs(docs, text, size).select(F.col("node").alias(node), F.col("runs").alias(runs)), 24 + 4 * F.size(runs))
+    found = small_side(repeated_runs(docs, text, size).select(F.col("node").alias(node), F.col("runs").alias(runs)), 24 + 4 * F.size(runs), TEXTS_SIDE_BYTES)
     joined = docs.withColumn(node, F.xxhash64(text)).join(found, node, "left")
     added = [T.StructField(n_words, T.LongType()), T.StructField(n_removed, T.LongType()), T.StructField(kept, T.StringType())]
     result = joined.mapInArrow(Keep(text, runs, [*joined.columns, n_words, n_removed, kept]), T.StructType([*joined.schema.fields, *added]))

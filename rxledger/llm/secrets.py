@@ -43,7 +43,7 @@ _state_of[ord("a") : ord("z") + 1] = _state_of[ord("A") : ord("Z") + 1] = np.ara
 _state_of[ord("0") : ord("9") + 1] = np.arange(26, 36)
 
 MARGIN = 1.0
-SMOOTHING = 5.0
+SMOOTHING = 50.0
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, str]]:
@@ -93,12 +93,15 @@ _before_value = re.compile(r"""^[^:=]*[:=]\x20*["']?""")
 def likelihood_ratios(texts: DataFrame) -> np.ndarray:
     """For each pair of adjacent characters, the log of how much likelier the
     second is after the first in random strings than in ordinary identifiers.
-    Without samples the models are uniform, and no string stands out."""
-    counts = np.full((2, STATES * STATES), SMOOTHING)
+    Pairs that are rarely seen lean on how frequent their second character is;
+    a model without samples is uniform."""
+    counts = np.zeros((2, STATES * STATES))
     summed = texts.mapInArrow(_count_pairs, "place long, random long, ordinary long").groupBy("place").agg(F.sum("random").alias("random"), F.sum("ordinary").alias("ordinary"))
     for row in summed.collect():
         counts[:, row.place] += row.random, row.ordinary
     models = counts.reshape(2, STATES, STATES)
+    single = models.sum(axis=1, keepdims=True) + 1
+    models = models + SMOOTHING * single / single.sum(axis=2, keepdims=True)
     models = np.log(models / models.sum(axis=2, keepdims=True))
     return models[0] - models[1]
 
