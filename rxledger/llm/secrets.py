@@ -42,7 +42,7 @@ _state_of[[c for c in range(128) if not re.match(r"[A-Za-z0-9+/_=-]", chr(c))]]
 _state_of[ord("a") : ord("z") + 1] = _state_of[ord("A") : ord("Z") + 1] = np.arange(26)
 _state_of[ord("0") : ord("9") + 1] = np.arange(26, 36)
 
-MARGIN = 1.0
+MARGIN = 0.5
 SMOOTHING = 50.0
 
 
