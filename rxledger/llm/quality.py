@@ -218,7 +218,7 @@ class PooledTexts:
     words: WordVectors
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(self.words.pooled(texts).tolist(), pa.list_(pa.float64()))]
+        return [pa.array([row.tobytes() for row in self.words.pooled(texts).astype(np.float32)], pa.binary())]
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, most: int = SAMPLE_ROWS) -> DataFrame:
@@ -236,9 +236,9 @@ def fit(labelled: DataFrame) -> QualityModel:
     ``label`` (1 good, 0 bad)."""
     sample = saved(labelled.repartition(SAMPLE_PARTS, F.xxhash64("text")))
     words = fit_vectors(sample.select("text"))
-    rows = with_text_columns(sample, "text", T.StructType([T.StructField("pooled", T.ArrayType(T.DoubleType()))]), PooledTexts(words))
+    rows = with_text_columns(sample, "text", T.StructType([T.StructField("pooled", T.BinaryType())]), PooledTexts(words))
     table = rows.select("pooled", "label", F.xxhash64("text").alias("order")).toPandas().sort_values(["order", "label"])
-    features = np.array(table["pooled"].tolist()).reshape(len(table), 2 * DIMENSIONS)
+    features = np.frombuffer(b"".join(table["pooled"]), np.float32).reshape(len(table), 2 * DIMENSIONS)
     return QualityModel(words, fit_network(features, table["label"].to_numpy(dtype=float)))
 
 
