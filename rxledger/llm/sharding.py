@@ -25,7 +25,7 @@ from rxledger.llm.frames import free_name, saved
 KEY_BITS = 63
 FIRST_BITS = 15
 NEXT_BITS = 8  # the rest of the key is a whole number of such steps
-PART_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 MOST_PARTS = 1 << 15
 TOLERANCE = 1e-3
 
@@ -86,7 +86,7 @@ def with_shards(
 
     ``size`` is a row's bytes, at least 1; shards differ in their sum by no more
     than the tolerance or one row. Shards over ``part_bytes`` are sorted in several
-    parts, so no task holds a whole shard. Nulls in any column are values like
+    parts, each in a task of its own, so no task holds a whole shard. Nulls in any column are values like
     others.
     """
     key, part = free_name(docs, "_key"), free_name(docs, "_part")
@@ -99,5 +99,6 @@ def with_shards(
     for k in range(1, n_shards * parts):
         before[k] = before[k - 1] + counts.get(k - 1, 0) if k % parts else 0
     keyed = docs.withColumn(key, sort_key(group, row)).withColumn(part, count_at_most(splitters, F.col(key)))
+    keyed = keyed.repartitionById(n_shards * parts, F.col(part))
     place = F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1 + F.get(F.lit(before), F.col(part))
     return keyed.withColumns({shard: (F.col(part) / parts).cast("int"), slot: place.cast("long")}).drop(key, part)
