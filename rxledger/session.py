@@ -30,8 +30,6 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # a JSON object with a repeated key is still JSON: read it, the last value wins
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # batch jobs need no web server; pass {"spark.ui.enabled": "true"} to get one
     "spark.ui.enabled": "false",
 }
