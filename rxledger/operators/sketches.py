@@ -34,11 +34,15 @@ def _quantity_sketch(k: int) -> Column:
 
 def approx_top_quantity(claims: DataFrame) -> DataFrame:
     """Per drug: the quantity with the largest estimated claim count, and
-    that estimate."""
-    top = claims.groupBy("ndc").agg(_quantity_sketch(1).alias("top"))
+    that estimate. Where no quantity is frequent enough for the sketch to name
+    one, all counts lie within its error, so the smallest quantity stands for
+    them with an estimate of one claim."""
+    top = claims.groupBy("ndc").agg(_quantity_sketch(1).alias("top"), F.min(F.col("quantity") + F.lit(0.0)).alias("least"))
     best = F.get(F.col("top"), 0)
     return top.select(
-        "ndc", best["item"].cast("double").alias("quantity"), best["count"].cast("bigint").alias("approx_claims")
+        "ndc",
+        F.coalesce(best["item"].cast("double"), "least").alias("quantity"),
+        F.when(best["item"].isNull(), 1).otherwise(best["count"]).cast("bigint").alias("approx_claims"),
     )
 
 

@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from rxledger.operators import sketches
 from rxledger.plans import queries
 from rxledger.plans.reference_sql import CONFORMED_CLAIMS_SQL
 from tests.compare import duckdb_rows
@@ -64,3 +65,11 @@ def test_distinct_pharmacies_within_bound(spark, folder):
     assert set(got) == set(exact)
     for ndc, e in exact.items():
         assert abs(got[ndc] - e) <= max(1, 0.05 * e)
+
+
+def test_top_quantity_of_many_equally_common_ones(spark):
+    """A made-up drug with 5,000 quantities, each in two claims."""
+    claims = spark.range(10_000).selectExpr("'010' AS ndc", "CAST(id % 5000 + 1 AS DOUBLE) AS quantity")
+    (row,) = sketches.approx_top_quantity(claims).collect()
+    assert row["quantity"] in range(1, 5001)
+    assert abs(row["approx_claims"] - 2) <= 100
