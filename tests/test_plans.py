@@ -55,3 +55,9 @@ def test_windows_are_partitioned(spark, sf0001):
 def test_aggregates_combine_before_exchange(spark, sf0001):
     plan = queries.claim_metrics(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_file_reports_scan_the_landing_table_once(spark, sf0001):
+    for name in ("file_quality_report", "missing_columns_report", "landing_validation"):
+        plan = getattr(queries, name)(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan
