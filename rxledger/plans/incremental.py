@@ -1,61 +1,48 @@
-"""Keep a claim metrics table current as claim and revert files are
-delivered.
-
-A batch is one delivery file (the ``file`` column of the raw claims or
-reverts); batches apply in order of delivery date (the date folder of the
-path), then path. The store under ``root`` holds:
-
-* ``manifest/`` - one row per applied batch with the commit that applied it;
-  a commit is complete once its manifest rows exist,
-* ``totals/commit=N`` - per (npi, ndc) summed totals after commit N (fills,
-  price sum, unit-price sum and count, matched reverts), the metrics table,
-* ``claim_keys/commit=N`` and ``revert_keys/commit=N`` - the claim ids (with
-  their npi, ndc and row count) and revert claim ids (with row count) applied
-  by commit N, so a revert arriving before or after its claim still meets it.
-
-A commit applies a run of pending batches at once: it joins the new claims
-with all reverts so far and the earlier claims with the new reverts, adds
-those pairs and the new claims' totals to the previous totals with a full
-outer join on (npi, ndc), and writes the new version. Data partitions of a
-commit are overwritten if the commit is redone, and the manifest is written
-last, so a stopped run resumes at the first batch not in the manifest and
-no batch is applied twice.
+"""Keep a claim metrics table current as claim and revert files are delivered.
+
+A batch is one delivery file (the ``file`` column of the raw claims or reverts);
+batches apply in order of delivery date (the date folder of the path), then path.
+A run applies all batches that are new, reading each raw row once, and stores the
+metrics after every single batch: per (npi, ndc), running sums over the batches
+that changed it. The store under ``root`` holds, in a folder of its own for each
+attempt at a run:
+
+* ``batches`` - the delivery files applied,
+* ``claims`` and ``reverts`` - rows per claim id and batch, so that a revert meets
+  its claim whichever comes first,
+* ``changes`` - the totals of each (npi, ndc) after each batch that changed them,
+* ``totals`` - the totals of every (npi, ndc) after the run.
+
+``runs`` names the folder of each finished run, in a single file written last. A
+run that is stopped before that leaves nothing that counts, and the next one
+starts at the first batch not yet applied.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rxledger.functions.pricing import unit_price
 from rxledger.operators.conform import conform_claims, conform_reverts
 from rxledger.operators.metrics import finish_metrics
 from rxledger.session import work_folder
-from rxledger.sources.sinks import write_partitioned_parquet
 from rxledger.sources.tables import read_raw
 
-TOTAL_COLUMNS = ("fills", "price_sum", "unit_sum", "unit_n", "reverted")
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("file", T.StringType()),
-        T.StructField("dataset", T.StringType()),
-        T.StructField("delivery", T.StringType()),
-        T.StructField("commit", T.LongType()),
-    ]
-)
-
-
-CLAIM_KEYS_SCHEMA = "id string, npi string, ndc string, n bigint, commit bigint"
-REVERT_KEYS_SCHEMA = "claim_id string, n bigint, commit bigint"
-TOTALS_SCHEMA = (
-    "npi string, ndc string, fills bigint, price_sum double, unit_sum double, unit_n bigint, "
-    "reverted bigint, commit bigint"
-)
-SCHEMAS = {"claim_keys": CLAIM_KEYS_SCHEMA, "revert_keys": REVERT_KEYS_SCHEMA, "totals": TOTALS_SCHEMA}
+BATCH = "at struct<run: bigint, delivery: string, file: string>"
+SUMS = "fills bigint, price_sum double, unit_sum double, unit_n bigint, reverted bigint"
+SUM_COLUMNS = ("fills", "price_sum", "unit_sum", "unit_n", "reverted")
+SCHEMAS = {
+    "runs": "run bigint, folder string",
+    "batches": BATCH,
+    "claims": f"id string, npi string, ndc string, {BATCH}, fills bigint, price_sum double, unit_sum double, unit_n bigint",
+    "reverts": f"claim_id string, {BATCH}, n bigint",
+    "changes": f"npi string, ndc string, {BATCH}, {SUMS}",
+    "totals": f"npi string, ndc string, {SUMS}",
+}
 
 
 def delivery_date(file: Column) -> Column:
@@ -63,9 +50,10 @@ def delivery_date(file: Column) -> Column:
     return F.regexp_extract(file, r"^[^/]+/([^/]+)/", 1)
 
 
-def _add(a: Column, b: Column) -> Column:
-    """a + b where a missing side counts as nothing (NaN and infinities kept)."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+def _sums(over=None) -> list[Column]:
+    """Sums of the totals, in groups or ``over`` a window; counts start at 0."""
+    sums = {c: F.sum(c) if over is None else F.sum(c).over(over) for c in SUM_COLUMNS}
+    return [(s if c.endswith("_sum") else F.coalesce(s, F.lit(0))).alias(c) for c, s in sums.items()]
 
 
 class MetricsStore:
@@ -75,136 +63,97 @@ class MetricsStore:
         self.spark = spark
         self.root = root
 
-    def _path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
-    def manifest(self) -> DataFrame:
-        """Applied batches: file, dataset, delivery, commit."""
-        if not self._exists("manifest"):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._path("manifest"))
-
-    def last_commit(self) -> int:
-        """Number of the last complete commit, 0 before the first."""
-        row = self.manifest().agg(F.max("commit")).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
-    def pending_batches(self, claims: DataFrame, reverts: DataFrame) -> list[tuple[str, str, str]]:
-        """(delivery, file, dataset) of batches not yet applied, in order.
-        Only the distinct delivery-file names reach the driver."""
-        files = claims.select("file", F.lit("claims").alias("dataset")).unionByName(
-            reverts.select("file", F.lit("reverts").alias("dataset"))
-        ).distinct()
-        pending = files.join(self.manifest().select("file", "dataset"), ["file", "dataset"], "left_anti")
-        rows = pending.select(delivery_date(F.col("file")).alias("delivery"), "file", "dataset").collect()
-        return sorted((r["delivery"], r["file"], r["dataset"]) for r in rows)
-
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
-    def _read_commits(self, name: str, before: int) -> DataFrame | None:
-        if not self._exists(name):
-            return None
-        return self._read(name).where(F.col("commit") < before).drop("commit")
-
-    def totals(self, commit: int | None = None) -> DataFrame | None:
-        """Summed totals per (npi, ndc) after ``commit`` (default: the last)."""
-        commit = self.last_commit() if commit is None else commit
-        if commit == 0:
-            return None
-        return self._read("totals").where(F.col("commit") == commit).drop("commit")
-
-    def metrics(self) -> DataFrame:
-        """The current metrics table: fills, total_price, avg_price, reverted
-        per (npi, ndc), rounded as claim metrics are."""
-        t = self.totals()
-        if t is None:
-            schema = "npi string, ndc string, fills bigint, total_price double, avg_price double, reverted bigint"
-            return self.spark.createDataFrame([], schema)
-        return finish_metrics(t, ("npi", "ndc"))
-
-    def _commit(self, batch: list[tuple[str, str, str]], claims: DataFrame, reverts: DataFrame, commit: int) -> None:
-        claim_files = [f for _, f, d in batch if d == "claims"]
-        revert_files = [f for _, f, d in batch if d == "reverts"]
-        new_claims = conform_claims(claims.where(F.col("file").isin(claim_files)))
-        new_reverts = conform_reverts(reverts.where(F.col("file").isin(revert_files)))
-
-        claim_keys = new_claims.groupBy("id", "npi", "ndc").agg(F.count(F.lit(1)).alias("n"))
-        revert_keys = new_reverts.groupBy("claim_id").agg(F.count(F.lit(1)).alias("n"))
-        old_claim_keys = self._read_commits("claim_keys", commit)
-        old_revert_keys = self._read_commits("revert_keys", commit)
-
-        all_reverts = revert_keys
-        if old_revert_keys is not None:
-            all_reverts = all_reverts.unionByName(old_revert_keys).groupBy("claim_id").agg(F.sum("n").alias("n"))
-        pairs = claim_keys.join(all_reverts.withColumnRenamed("n", "m"), F.col("id") == F.col("claim_id")).select(
-            "npi", "ndc", (F.col("n") * F.col("m")).alias("pairs")
-        )
-        if old_claim_keys is not None:
-            late = old_claim_keys.join(revert_keys.withColumnRenamed("n", "m"), F.col("id") == F.col("claim_id"))
-            pairs = pairs.unionByName(late.select("npi", "ndc", (F.col("n") * F.col("m")).alias("pairs")))
-        reverted = pairs.groupBy("npi", "ndc").agg(F.sum("pairs").alias("reverted"))
-
-        u = unit_price()
-        filled = new_claims.groupBy("npi", "ndc").agg(
-            F.count(F.lit(1)).alias("fills"),
-            F.sum("price").alias("price_sum"),
-            F.sum(u).alias("unit_sum"),
-            F.count(u).alias("unit_n"),
-        )
-        delta = filled.join(reverted, ["npi", "ndc"], "full_outer")
-        previous = self.totals(commit - 1)
-        if previous is None:
-            merged = delta
-        else:
-            d = delta.select("npi", "ndc", *[F.col(c).alias(f"d_{c}") for c in TOTAL_COLUMNS])
-            merged = previous.join(d, ["npi", "ndc"], "full_outer").select(
-                "npi", "ndc", *[_add(F.col(c), F.col(f"d_{c}")).alias(c) for c in TOTAL_COLUMNS]
-            )
-        merged = merged.select(
-            "npi",
-            "ndc",
-            F.coalesce("fills", F.lit(0)).cast("bigint").alias("fills"),
-            "price_sum",
-            "unit_sum",
-            F.coalesce("unit_n", F.lit(0)).cast("bigint").alias("unit_n"),
-            F.coalesce("reverted", F.lit(0)).cast("bigint").alias("reverted"),
-        )
-
-        c = F.lit(commit).cast("bigint").alias("commit")
-        write_partitioned_parquet(claim_keys.select("*", c), self._path("claim_keys"), ["commit"])
-        write_partitioned_parquet(revert_keys.select("*", c), self._path("revert_keys"), ["commit"])
-        write_partitioned_parquet(merged.select("*", c), self._path("totals"), ["commit"])
-        rows = [(f, d, dl, commit) for dl, f, d in batch]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(self._path("manifest"))
-
-    def apply(self, claims: DataFrame, reverts: DataFrame, batches_per_commit: int | None = None) -> int:
-        """Apply every pending batch of the raw ``claims`` and ``reverts``, in
-        delivery order, ``batches_per_commit`` at a time (all at once when
-        None). Returns the number of commits made; 0 when nothing is new."""
-        pending = self.pending_batches(claims, reverts)
-        if not pending:
-            return 0
-        step = batches_per_commit or len(pending)
-        commit = self.last_commit()
-        made = 0
-        for start in range(0, len(pending), step):
-            commit += 1
-            self._commit(pending[start : start + step], claims, reverts, commit)
-            made += 1
-        return made
-
-
-def incremental_metrics_merge(spark: SparkSession, tables_dir: str, batches_per_commit: int = 256) -> DataFrame:
+    def runs(self) -> list[str]:
+        """Folders of the finished runs, in order."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "runs"))
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return []
+        return [r.folder for r in self.spark.read.schema(SCHEMAS["runs"]).parquet(path.toString()).orderBy("run").collect()]
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*[os.path.join(self.root, f, name) for f in folders])
+
+    def batches(self) -> DataFrame:
+        """The batches applied: run, delivery and file."""
+        return self._read("batches", self.runs()).select("at.*")
+
+    def metrics(self, after: str | None = None) -> DataFrame:
+        """The metrics table (fills, total_price, avg_price, reverted per npi and
+        ndc, rounded as claim metrics are), now or as it was after the batch of
+        the delivery file ``after``."""
+        runs = self.runs()
+        if after is None:
+            return finish_metrics(self._read("totals", runs[-1:]), ("npi", "ndc"))
+        batch = self._read("batches", runs).where(F.col("at.file") == after).first()
+        if batch is None:
+            raise ValueError(f"not applied: {after}")
+        run = batch["at"]["run"]
+        upto = F.struct(*[F.lit(v).alias(k) for k, v in batch["at"].asDict().items()])
+        changes = self._read("changes", runs[run - 1 : run]).where(F.col("at") <= upto)
+        before = self._read("totals", runs[: run - 1][-1:])
+        # totals of the run before come first, as their batch is null
+        versions = before.unionByName(changes, allowMissingColumns=True)
+        newest = F.max(F.struct("at", F.struct(*SUM_COLUMNS).alias("sums"))).alias("newest")
+        return finish_metrics(versions.groupBy("npi", "ndc").agg(newest).select("npi", "ndc", "newest.sums.*"), ("npi", "ndc"))
+
+    def _finish(self, run: int, folder: str) -> None:
+        row = self.spark.createDataFrame([(run, folder)], SCHEMAS["runs"])
+        row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "runs"))
+
+    def apply(self, claims: DataFrame, reverts: DataFrame) -> bool:
+        """Apply every batch of the raw ``claims`` and ``reverts`` that is new;
+        false if there is none. Rows without a file are one batch, the first."""
+        runs = self.runs()
+        run, folder = len(runs) + 1, f"run-{uuid.uuid4().hex}"
+        applied = self._read("batches", runs).select(F.col("at.file").alias("file"))
+
+        def new(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("file", F.coalesce("file", F.lit("")))
+            return rows.join(applied, "file", "left_anti") if runs else rows
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(os.path.join(self.root, folder, name))
+            return self._read(name, [folder])
+
+        claims, reverts = new(claims), new(reverts)
+        at = F.struct(F.lit(run).cast("bigint").alias("run"), delivery_date(F.col("file")).alias("delivery"), "file").alias("at")
+        files = claims.select("file").union(reverts.select("file")).distinct()
+        if write("batches", files.select(at)).isEmpty():
+            return False
+
+        price = unit_price()
+        totals = [F.count(F.lit(1)).alias("fills"), F.sum("price").alias("price_sum"), F.sum(price).alias("unit_sum"), F.count(price).alias("unit_n")]
+        filled = conform_claims(claims).groupBy("id", "npi", "ndc", "file").agg(*totals)
+        new_claims = write("claims", filled.select("id", "npi", "ndc", at, "fills", "price_sum", "unit_sum", "unit_n"))
+        named = conform_reverts(reverts).groupBy("claim_id", "file").agg(F.count(F.lit(1)).alias("n"))
+        new_reverts = write("reverts", named.select("claim_id", at, "n"))
+
+        # a claim and its revert count from the later of their two batches on
+        def matched(c: DataFrame, r: DataFrame) -> DataFrame:
+            r = r.select(F.col("claim_id").alias("id"), F.col("at").alias("reverted_at"), "n")
+            return c.join(r, "id").select("npi", "ndc", F.greatest("at", "reverted_at").alias("at"), (F.col("fills") * F.col("n")).alias("reverted"))
+
+        pairs = matched(new_claims, self._read("reverts", [*runs, folder]))
+        if runs:
+            pairs = pairs.unionByName(matched(self._read("claims", runs), new_reverts))
+        steps = new_claims.drop("id").unionByName(pairs, allowMissingColumns=True).groupBy("npi", "ndc", "at").agg(*_sums())
+        steps = steps.unionByName(self._read("totals", runs[-1:]), allowMissingColumns=True)
+        so_far = Window.partitionBy("npi", "ndc").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+        changes = write("changes", steps.select("npi", "ndc", "at", *_sums(so_far)).where("at is not null"))
+
+        last = changes.groupBy("npi", "ndc").agg(F.max_by(F.struct(*SUM_COLUMNS), "at").alias("sums")).select("npi", "ndc", "sums.*")
+        kept = self._read("totals", runs[-1:]).join(last, ["npi", "ndc"], "left_anti")
+        write("totals", last.unionByName(kept))
+        self._finish(run, folder)
+        return True
+
+
+def incremental_metrics_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every delivery file of the raw tables of ``tables_dir`` into a
     new metrics store under the shared checkpoint folder; returns the final
     metrics table."""
     store = MetricsStore(spark, work_folder(spark, "metrics-store"))
-    store.apply(read_raw(spark, tables_dir, "claims"), read_raw(spark, tables_dir, "reverts"), batches_per_commit)
+    store.apply(read_raw(spark, tables_dir, "claims"), read_raw(spark, tables_dir, "reverts"))
     return store.metrics()

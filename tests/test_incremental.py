@@ -1,10 +1,11 @@
 """The metrics store equals claim metrics over the batches applied so far,
-after every commit, and never applies a batch twice."""
+after every batch, and never applies a batch twice."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxledger.layouts import RAW_CLAIMS, RAW_REVERTS
@@ -32,35 +33,54 @@ REVERTS = [
 ]
 
 
-def test_every_commit_equals_metrics_of_applied_batches(spark, scratch):
-    claims = spark.createDataFrame(CLAIMS, RAW_CLAIMS)
-    reverts = spark.createDataFrame(REVERTS, RAW_REVERTS)
+ORDER = [
+    "claims/2024-01-05/x.json", "claims/2024-01-06/y.json", "reverts/2024-01-06/r.json",
+    "claims/2024-01-08/z.json", "claims/2024-01-09/w.json", "reverts/2024-01-10/s.json",
+]
+
+
+def _metrics_of(claims, reverts, files):
+    return spark_rows(claim_metrics(conform_claims(claims.where(F.col("file").isin(files))), conform_reverts(reverts.where(F.col("file").isin(files)))))
+
+
+@pytest.mark.parametrize("first", [0, 2, 4])
+def test_the_table_is_right_after_every_batch(spark, scratch, first):
+    """However many of the files came with an earlier run."""
+    claims, reverts = spark.createDataFrame(CLAIMS, RAW_CLAIMS), spark.createDataFrame(REVERTS, RAW_REVERTS)
     store = MetricsStore(spark, os.path.join(scratch, "store"))
-    pending = store.pending_batches(claims, reverts)
-    assert [f for _, f, _ in pending] == [
-        "claims/2024-01-05/x.json", "claims/2024-01-06/y.json", "reverts/2024-01-06/r.json",
-        "claims/2024-01-08/z.json", "claims/2024-01-09/w.json", "reverts/2024-01-10/s.json",
-    ]
-    applied = []
-    for k, batch in enumerate(pending, start=1):
-        store._commit([batch], claims, reverts, k)
-        applied.append(batch[1])
-        c = conform_claims(claims.where(F.col("file").isin(applied)))
-        r = conform_reverts(reverts.where(F.col("file").isin(applied)))
-        assert not diff(spark_rows(store.metrics()), spark_rows(claim_metrics(c, r))), f"after batch {k}"
-    assert store.apply(claims, reverts) == 0
+    early = F.col("file").isin(ORDER[:first])
+    assert store.apply(claims.where(early), reverts.where(early)) == bool(first)
+    assert store.apply(claims, reverts)
+    assert [r.file for r in store.batches().orderBy("run", "delivery", "file").collect()] == ORDER
+    for k, file in enumerate(ORDER, start=1):
+        assert not diff(spark_rows(store.metrics(after=file)), _metrics_of(claims, reverts, ORDER[:k])), file
+    assert not store.apply(claims, reverts)
     final = {(r["npi"], r["ndc"]): (r["fills"], r["reverted"]) for r in store.metrics().collect()}
     assert final == {("01", "010"): (3, 2), ("02", "020"): (1, 1)}
 
 
-def test_resume_applies_only_pending_batches(spark, sf0001, scratch):
+def test_a_stopped_run_leaves_nothing_behind(spark, scratch, monkeypatch):
+    claims, reverts = spark.createDataFrame(CLAIMS, RAW_CLAIMS), spark.createDataFrame(REVERTS, RAW_REVERTS)
+    store = MetricsStore(spark, os.path.join(scratch, "store"))
+    late = F.col("file") > "reverts/2024-01-06/r.json"
+    assert store.apply(claims, reverts.where("false"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(store, "_finish", stop)
+        store.apply(claims, reverts.where(late))
+    # a file with an earlier date has arrived since
+    assert store.apply(claims, reverts)
+    assert not diff(spark_rows(store.metrics()), _metrics_of(claims, reverts, ORDER))
+    assert store.batches().count() == len(ORDER)
+
+
+def test_merged_tables_equal_claim_metrics(spark, sf0001, scratch):
     claims, reverts = read_raw(spark, sf0001, "claims"), read_raw(spark, sf0001, "reverts")
     store = MetricsStore(spark, os.path.join(scratch, "store"))
-    pending = store.pending_batches(claims, reverts)
-    store._commit(pending[: len(pending) // 3], claims, reverts, 1)
-    # a new run picks up at the first batch not yet applied
-    assert store.apply(claims, reverts, batches_per_commit=len(pending)) == 1
-    assert store.apply(claims, reverts) == 0
+    early = F.col("file").contains("/2024-0")
+    assert store.apply(claims.where(early), reverts.where(early)) and store.apply(claims, reverts)
     want = claim_metrics(conform_claims(claims), conform_reverts(reverts))
     assert not diff(spark_rows(store.metrics()), spark_rows(want), cents=True)
-    assert store.manifest().count() == len(pending)
