@@ -14,6 +14,7 @@ labelled texts. Every text is scored as a whole.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -103,7 +104,13 @@ class ContextSums:
                     around[:-k][same] += own[k:][same]
                 for d in range(DIMENSIONS):
                     sums[:, d] += np.bincount(place[known], around[known, d], len(sums))
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.int32).tobytes()], pa.binary())], names=["sums"])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The sums of all tasks, whole numbers, as one row."""
+    total = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table["sums"])
+    return pa.table({"sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
 @dataclass
@@ -135,10 +142,9 @@ def fit_vectors(texts: DataFrame) -> WordVectors:
     counted = texts.mapInArrow(_count_words, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
     top = counted.orderBy(F.desc("times"), "word").limit(VOCABULARY).collect()
     vocabulary = np.sort(np.array([r.word for r in top], dtype=np.int64).view(np.uint64))
-    sums = np.zeros((len(vocabulary), DIMENSIONS))
-    for row in texts.mapInArrow(ContextSums(vocabulary), "sums binary").toLocalIterator():
-        sums += np.frombuffer(row.sums).reshape(sums.shape)
-    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    added = texts.mapInArrow(ContextSums(vocabulary), "sums binary").groupBy().applyInArrow(lambda t: _add_up(t), "sums binary").first()
+    sums = np.frombuffer(added.sums if added else b"", np.float32).reshape(len(vocabulary), DIMENSIONS)
+    sums = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     own = index_vectors(vocabulary) / np.sqrt(MARKS)
     return WordVectors(vocabulary, (sums + own).astype(np.float32))
 
@@ -221,6 +227,14 @@ class PooledTexts:
         return [pa.array([row.tobytes() for row in self.words.pooled(texts).astype(np.float32)], pa.binary())]
 
 
+def _train(table: pa.Table) -> pa.Table:
+    """The network for pooled texts and their labels, as one row."""
+    table = table.sort_by([("order", "ascending"), ("label", "ascending")])
+    features = np.frombuffer(b"".join(table["pooled"].to_pylist()), np.float32).reshape(table.num_rows, 2 * DIMENSIONS)
+    network = fit_network(features, table["label"].to_numpy().astype(float))
+    return pa.table({"network": pa.array([pickle.dumps(network)], pa.binary())})
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, most: int = SAMPLE_ROWS) -> DataFrame:
     """(text, label) of at most about ``most`` labelled documents. Rows with a
     null id or label are left out, and so are ids labelled both ways."""
@@ -237,9 +251,10 @@ def fit(labelled: DataFrame) -> QualityModel:
     sample = saved(labelled.repartition(SAMPLE_PARTS, F.xxhash64("text")))
     words = fit_vectors(sample.select("text"))
     rows = with_text_columns(sample, "text", T.StructType([T.StructField("pooled", T.BinaryType())]), PooledTexts(words))
-    table = rows.select("pooled", "label", F.xxhash64("text").alias("order")).toPandas().sort_values(["order", "label"])
-    features = np.frombuffer(b"".join(table["pooled"]), np.float32).reshape(len(table), 2 * DIMENSIONS)
-    return QualityModel(words, fit_network(features, table["label"].to_numpy(dtype=float)))
+    rows = rows.select("pooled", "label", F.xxhash64("text").alias("order"))
+    trained = rows.groupBy().applyInArrow(lambda t: _train(t), "network binary").first()
+    network = pickle.loads(trained.network) if trained else fit_network(np.zeros((0, 2 * DIMENSIONS)), np.zeros(0))
+    return QualityModel(words, network)
 
 
 def with_quality(docs: DataFrame, text: str, model: QualityModel, name: str = "quality_score") -> DataFrame:
