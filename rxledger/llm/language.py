@@ -6,8 +6,9 @@ unseen word is scored by the frequencies of its longest known character
 n-grams: five characters, else four, down to one. The language with the highest
 sum over all words of a text is chosen.
 
-The model is fitted on at most ``SAMPLE_ROWS`` texts of known language; counts
-are summed by Spark, and units seen fewer than ``LEAST_TIMES`` times are dropped.
+The model is fitted on about ``SAMPLE_ROWS`` texts of known language at most, of
+which every language has an equal share or all its texts; counts are summed by
+Spark, and units seen fewer than ``LEAST_TIMES`` times are dropped.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxledger.llm.frames import bounded_sample, saved, with_text_columns
+from rxledger.llm.frames import saved, with_text_columns
 from rxledger.llm.words import Words, slices, split_words
 
 SAMPLE_ROWS = 20_000
@@ -120,11 +121,32 @@ class LanguageModel:
         ]
 
 
-def fit(docs: DataFrame, text: str, lang: str, most: int = SAMPLE_ROWS) -> LanguageModel:
+def sample_by_language(known: DataFrame, row: Column, most: int) -> DataFrame:
+    """About ``most`` rows of ``known`` at most (column ``lang``, not null). Rows of
+    languages with more than an equal share are picked by the hash of ``row``; of
+    the other languages all rows stay."""
+    counts = saved(known.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")))
+    sizes = sorted(r[0] for r in counts.select("_rows").collect())
+    if sum(sizes) <= most:
+        return known
+    left, share = most, 0.0
+    for k, size in enumerate(sizes):
+        share = left / (len(sizes) - k)
+        if size > share:
+            break
+        left -= size
+    cells = 1 << 30
+    limits = counts.select("lang", (F.lit(cells * share) / F.col("_rows")).alias("_limit"))
+    picked = F.pmod(F.xxhash64(row, F.lit("sample")), F.lit(cells)) < F.col("_limit")
+    return known.join(F.broadcast(limits), "lang").where(picked).drop("_limit")
+
+
+def fit(docs: DataFrame, text: str, lang: str, most: int = SAMPLE_ROWS, row: str | None = None) -> LanguageModel:
     """The model of at most about ``most`` texts with a language. Rows with a
-    null text or language are left out."""
-    known = docs.select(F.lower(F.col(text)).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    units = bounded_sample(known, F.col("text"), most).mapInArrow(_count_units, "length long, unit long, lang string, times long")
+    null text or language are left out. The column ``row`` tells rows apart;
+    without it their texts do, and copies are sampled together."""
+    known = docs.select(F.lower(F.col(text)).alias("text"), F.col(lang).alias("lang"), F.col(row or text).alias("row")).where("text is not null and lang is not null")
+    units = sample_by_language(known, F.col("row"), most).select("text", "lang").mapInArrow(_count_units, "length long, unit long, lang string, times long")
     counts = saved(units.groupBy("length", "unit", "lang").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES))
     table = counts.toPandas()
     langs = sorted(table["lang"].unique())

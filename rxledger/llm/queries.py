@@ -56,7 +56,7 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model that saw no document of fold 2."""
     docs = table(spark, tables_dir, "documents")
-    model = language.fit(docs.where(fold("doc_id", 4) != 2), "text", "lang")
+    model = language.fit(docs.where(fold("doc_id", 4) != 2), "text", "lang", row="doc_id")
     found = language.with_language(docs.select("doc_id", "text"), "text", model, "lang_pred", "score")
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 

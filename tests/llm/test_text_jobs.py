@@ -171,6 +171,17 @@ def test_language_on_held_out_rows(spark):
         assert row.found == row.lang and 0 <= row.score <= 1
 
 
+def test_rare_languages_stay_in_the_sample(spark):
+    rows = [(i, " ".join(made_up_words(i % 50, 20, "abcde")), "aa") for i in range(4000)]
+    rows += [(5000 + i, " ".join(made_up_words(i, 20, "vwxyz")), "bb") for i in range(4)]
+    rows += [(6000 + i, "the same text", "cc") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, "text", "lang", 200, row="doc_id")
+    assert model.langs == ["aa", "bb", "cc"]
+    times = Counter(r.lang for r in language.sample_by_language(docs, F.col("doc_id"), 200).collect())
+    assert times["bb"] == 4 and all(60 < times[lang] < 140 for lang in ("aa", "cc"))
+
+
 def test_empty_tables(spark, odd_texts):
     none = odd_texts.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
