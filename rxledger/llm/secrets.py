@@ -1,13 +1,16 @@
 """Secrets inside texts: fixed patterns, plus random-looking strings found by
-comparing two character models.
+comparing character models.
 
 The fixed patterns find assigned passwords and tokens, access keys and long
 hexadecimal strings. Their values are labelled samples of random strings; the
 words of all texts, without those matches, are samples of ordinary identifiers.
 A first pass counts adjacent characters of both over the whole corpus, and the
-counts give two character Markov models. A string of at least 16 key
-characters outside the fixed matches is a secret too when the mean
-log-likelihood ratio per character favours the random model clearly.
+counts give two character Markov models. The matches may all be hexadecimal, so
+keys drawn evenly from the base64 alphabet, which nearly fits base62 and base36
+too, have a random model of their own. A string of at least 16 key characters
+outside the fixed matches is a secret too when the mean log-likelihood ratio per
+character favours either random model clearly. A name joined to a key by ``=`` or
+``_`` doesn't count towards the key's mean.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ from rxledger.llm.words import slices
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+JOINED = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+=*")  # what follows a name and "=" is a candidate of its own
 NAMES = ("password", "passwd", "secret", "token", "api")
 
 KINDS = ("assign", "access", "hex", "random")
@@ -41,6 +46,8 @@ _state_of = np.full(256, OTHER)
 _state_of[[c for c in range(128) if not re.match(r"[A-Za-z0-9+/_=-]", chr(c))]] = EDGE
 _state_of[ord("a") : ord("z") + 1] = _state_of[ord("A") : ord("Z") + 1] = np.arange(26)
 _state_of[ord("0") : ord("9") + 1] = np.arange(26, 36)
+# how often each state follows any other in keys drawn evenly from the base64 alphabet
+BASE64 = np.bincount(_state_of[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")], minlength=STATES) / 64
 
 MARGIN = 0.5
 SMOOTHING = 50.0
@@ -92,7 +99,8 @@ _before_value = re.compile(r"""^[^:=]*[:=]\x20*["']?""")
 
 def likelihood_ratios(texts: DataFrame) -> np.ndarray:
     """For each pair of adjacent characters, the log of how much likelier the
-    second is after the first in random strings than in ordinary identifiers.
+    second is after the first in random strings than in ordinary identifiers:
+    first for strings like the fixed patterns' matches, then for base64 keys.
     Pairs that are rarely seen lean on how frequent their second character is;
     a model without samples is uniform."""
     counts = np.zeros((2, STATES * STATES))
@@ -103,7 +111,7 @@ def likelihood_ratios(texts: DataFrame) -> np.ndarray:
     single = models.sum(axis=1, keepdims=True) + 1
     models = models + SMOOTHING * single / single.sum(axis=2, keepdims=True)
     models = np.log(models / models.sum(axis=2, keepdims=True))
-    return models[0] - models[1]
+    return np.stack([models[0], np.broadcast_to(np.log(np.maximum(BASE64, 1e-9)), models[0].shape)]) - models[1]
 
 
 class SecretFinder:
@@ -112,17 +120,26 @@ class SecretFinder:
     def __init__(self, ratios: np.ndarray, margin: float):
         self.ratios, self.margin = ratios, margin
 
-    def looks_random(self, string: str) -> bool:
+    def random_from(self, string: str) -> int | None:
+        """Where the longest random-looking end of a candidate starts: at its
+        start or after a ``_``."""
         states = _states(string)
-        return float(self.ratios[states[:-1], states[1:]].mean()) >= self.margin
+        starts = np.array([0, *(m.end() for m in re.finditer("_", string))])
+        starts = starts[starts <= len(string) - LEAST_LENGTH]
+        sums = self.ratios[:, states[:-1], states[1:]][:, ::-1].cumsum(axis=1)[:, ::-1]
+        found = starts[(sums[:, starts] / (len(string) - 1 - starts) >= self.margin).any(axis=0)]
+        return int(found[0]) if len(found) else None
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         if not text:
             return []
         found = fixed_spans(text)
-        for m in CANDIDATE.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e, _ in found) and self.looks_random(m[0]):
-                found.append((m.start(), m.end(), KINDS[3]))
+        for m in (m for run in JOINED.finditer(text) for m in CANDIDATE.finditer(text, run.start(), run.end())):
+            if m.end() - m.start() < LEAST_LENGTH or any(s < m.end() and m.start() < e for s, e, _ in found):
+                continue
+            start = self.random_from(m[0])
+            if start is not None:
+                found.append((m.start() + start, m.end(), KINDS[3]))
         return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:

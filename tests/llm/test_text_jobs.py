@@ -129,6 +129,21 @@ def test_secrets(spark):
     assert found[4] == [(4, 34, "random")]
 
 
+def test_secrets_in_other_alphabets_than_the_known_ones(spark):
+    """All keys below are made up; those that the fixed patterns match are hexadecimal."""
+    rng = random.Random(5)
+    plain = " ".join("".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(4000))
+    known = [(100 + i, f"{plain[i : i + 50]} token: {rng.randbytes(20).hex()}") for i in range(80)]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    base62, base64 = ["".join(rng.choices(letters, k=32)) for _ in range(20)], ["".join(rng.choices(letters + "+/", k=38)) + "==" for _ in range(20)]
+    name = "AWS_SECRET_ACCESS_KEY="
+    rows = [(0, plain), *known, *((i + 1, f"{name}{k} end") for i, k in enumerate(base62 + base64))]
+    found = {r.id: [(s.start, s.end, s.kind) for s in r.secrets] for r in secrets.with_secrets(spark.createDataFrame(rows, "id long, text string"), "text").collect()}
+    assert found[0] == []
+    for i, key in enumerate(base62 + base64):
+        assert found[i + 1] == [(len(name), len(name) + len(key), "random")]
+
+
 def test_shards_are_even_and_gapless(odd_texts):
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     rows = sharding.with_shards(odd_texts, 3, size, F.xxhash64("text"), F.col("doc_id"), "shard", "slot", part_bytes=5000).collect()
