@@ -4,7 +4,8 @@ Five stages, each a function of ``(spark, docs, tables_dir)`` whose result is
 written and read again as the next one's documents: drop texts of low quality,
 keep one document of each group of near-duplicates, drop documents that hold
 benchmark passages, mix the sources to their target weights, and deal the mix
-into shards of equal size. All but the last return the columns of ``documents``.
+into shards of equal size, in its order. All return the columns of ``documents``;
+the mix adds each row's place in it, and the shards replace that by theirs.
 """
 
 from __future__ import annotations
@@ -43,16 +44,21 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, those of small sources up to twice, in the order of the mix."""
+    """Every document, those of small sources up to twice, with its block of the mix
+    and its rank there as the last two columns."""
     epoch, block, rank = (free_name(docs, n) for n in ("_epoch", "_block", "_rank"))
-    mix = mixing.mixed(docs, "source", queries.word_tokens(F.col("text")), F.col("doc_id"), epoch, block, rank)
-    return mix.sortWithinPartitions(block, rank).select(*_columns(docs))
+    return mixing.mixed(docs, "source", queries.word_tokens(F.col("text")), F.col("doc_id"), epoch, block, rank).drop(epoch)
 
 
 def shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their ``shard`` and ``slot``."""
+    """All documents of the mix, in its order, with their ``shard`` and ``slot``."""
+    block, rank = docs.columns[-2:]
+    # the block in the upper bits of 63, and as much of the rank as the rest holds
+    bits = int(docs.agg(F.max(block)).first()[0] or 0).bit_length()
+    order = F.shiftleft(F.col(block).cast("long"), 63 - bits).bitwiseOR(F.shiftrightunsigned(F.col(rank).bitwiseXOR(F.lit(-(1 << 63))), bits + 1))
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return sharding.with_shards(docs, queries.SHARDS, size, F.xxhash64("text"), F.col("doc_id"), free_name(docs, "shard"), free_name(docs, "slot"))
+    own = docs.drop(block, rank)
+    return sharding.with_ordered_shards(docs, queries.SHARDS, size, order, free_name(own, "shard"), free_name(own, "slot")).drop(block, rank)
 
 
 STAGES = [

@@ -84,13 +84,22 @@ def with_shards(
     """``docs`` with the number of each row's shard (from 0) and its slot in it
     (gapless from 0), as columns ``shard`` and ``slot``, names free in ``docs``.
 
-    ``size`` is a row's bytes, at least 1; shards differ in their sum by no more
+    ``size`` is a row's bytes, at least 1. Rows of one ``group`` lie side by side,
+    and ``row`` tells them apart. Nulls in any column are values like others.
+    """
+    return with_ordered_shards(docs, n_shards, size, sort_key(group, row), shard, slot, part_bytes)
+
+
+def with_ordered_shards(docs: DataFrame, n_shards: int, size: Column, order: Column, shard: str, slot: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``docs`` dealt into shards as by :func:`with_shards`, but in the order of
+    ``order``, a number of 63 bits that isn't negative.
+
+    Shards differ in their bytes by no more
     than the tolerance or one row. Shards over ``part_bytes`` are sorted in several
-    parts, each in a task of its own, so no task holds a whole shard. Nulls in any column are values like
-    others.
+    parts, each in a task of its own, so no task holds a whole shard.
     """
     key, part = free_name(docs, "_key"), free_name(docs, "_part")
-    sized = saved(docs.select(sort_key(group, row).alias("key"), size.cast("long").alias("size")))
+    sized = saved(docs.select(order.alias("key"), size.cast("long").alias("size")))
     total = sized.agg(F.sum("size")).first()[0] or 0
     parts = max(1, min(-(-total // n_shards // part_bytes), MOST_PARTS // n_shards))
     splitters = find_splitters(sized, n_shards * parts)
@@ -98,7 +107,7 @@ def with_shards(
     before = [0] * (n_shards * parts)
     for k in range(1, n_shards * parts):
         before[k] = before[k - 1] + counts.get(k - 1, 0) if k % parts else 0
-    keyed = docs.withColumn(key, sort_key(group, row)).withColumn(part, count_at_most(splitters, F.col(key)))
+    keyed = docs.withColumn(key, order).withColumn(part, count_at_most(splitters, F.col(key)))
     keyed = keyed.repartitionById(n_shards * parts, F.col(part))
     place = F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1 + F.get(F.lit(before), F.col(part))
     return keyed.withColumns({shard: (F.col(part) / parts).cast("int"), slot: place.cast("long")}).drop(key, part)

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rxledger.llm import contamination, language, mixing, near_duplicates, quality, queries, repeats, secrets, sharding, tokens, vectors
 
 SCHEMA = "doc_id long, text string, source string, _node string, _key int, _plan int"
@@ -165,6 +166,16 @@ def test_mix_uses_every_row_and_repeats_small_sources(spark):
     assert all(abs(share[b, None] - 400 / 12) <= 2 for b in range(12))
 
 
+def test_shards_keep_the_order_of_the_mix(spark):
+    docs = spark.createDataFrame([(i, f"made up {i}", "big" if i % 5 else "small") for i in range(1000)], "doc_id long, text string, source string")
+    mix = corpus_pipeline.mixed_sources(spark, docs, "").localCheckpoint()
+    dealt = corpus_pipeline.shards(spark, mix, "")
+    assert dealt.columns == [*docs.columns, "shard", "slot"]
+    ids = [r.doc_id for r in sorted(dealt.collect(), key=lambda r: (r.shard, r.slot))]
+    assert ids == [r.doc_id for r in sorted(mix.collect(), key=lambda r: r[-2:])]
+    assert len(ids) > 1100 and sum(a == b for a, b in zip(ids, ids[1:])) < 5
+
+
 def test_quality_on_held_out_rows(spark):
     good = [(" ".join(made_up_words(s, 60)), 1) for s in range(300)]
     bad = [(" ".join(w.upper() + "!!" for w in made_up_words(s, 60)), 0) for s in range(300, 400)]
