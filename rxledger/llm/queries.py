@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rxledger
-from rxledger.llm import contamination, language, mixing, near_duplicates, quality, repeats, secrets, sharding, tokens, vectors
+from rxledger.llm import archives, contamination, language, mixing, near_duplicates, quality, repeats, secrets, sharding, tokens, vectors, whitening
+from rxledger.session import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -133,3 +134,34 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     found = repeats.without_repeats(docs, "text", "n_words", "n_removed", "kept")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as found in the web archives that this writes: equal pages are kept
+    once, the others refer to it."""
+    written = archives.write_packages(table(spark, tables_dir, "pages"), "page_id", "url", "html", work_folder(spark, "archives"))
+    found = archives.read_packages(written, payloads=False)
+    return found.select(
+        archives.page_key("record_id").try_cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        archives.page_key("refers_to").try_cast("long").alias("refers_to"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every usable embedding, a row for each."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    found, model = whitening.with_whitened(vectors, "embedding", "found", components=16)
+    n, explained, error = (model.n, model.explained.tolist(), model.identity_error) if model else (0, [], 0.0)
+    rows = found.where("found is not null").select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
