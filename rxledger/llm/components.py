@@ -2,19 +2,22 @@
 
 In each round every node moves to the neighbour, or itself, that comes first in
 a random order, and links are redrawn between the places moved to. The nodes
-that still have links fall by a constant factor a round, chains included. No
-component is ever gathered in one place.
+that still have links fall by a constant factor a round, chains included. Once the
+links left, of all components together, fit easily into one task, it finishes them at
+once, which saves many small rounds; until then no component is gathered in one place.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.llm.frames import saved, small_side
 
 PAIR_BYTES = 48
+TASK_LINKS = 1 << 20  # 16 MB; more links are first contracted over all tasks
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -31,13 +34,20 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
-def components(links: DataFrame) -> DataFrame:
+def _finished(table: pa.Table) -> pa.Table:
+    """(node, root) of the nodes of a whole table of links."""
+    links = np.stack([np.asarray(table["a"]), np.asarray(table["b"])])
+    nodes, place = np.unique(links, return_inverse=True)
+    return pa.table({"node": nodes, "root": nodes[local_roots(len(nodes), *place.reshape(links.shape))]})
+
+
+def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(node, root) for every node of ``links`` (columns ``a`` and ``b``, of type
     long): two nodes are connected exactly if they have the same root, one of the
     component's nodes."""
     links = saved(links.where("a <> b").select("a", "b").distinct())
     moves: list[DataFrame] = []
-    while links.take(1):
+    while (left := links.count()) > task_links:
         def turn(node: str, seed: int = len(moves)):
             return F.struct(F.xxhash64(F.col(node), F.lit(seed)).alias("turn"), F.col(node).alias("node"))
 
@@ -48,8 +58,8 @@ def components(links: DataFrame) -> DataFrame:
         ends = [move.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in ("a", "b")]
         moved = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
         links = saved(moved.where("a <> b").distinct())
-    if not moves:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    if left or not moves:
+        moves.append(small_side(links.groupBy().applyInArrow(_finished, "node long, root long"), PAIR_BYTES))
     found = moves.pop()
     while moves:
         later = found.select(F.col("node").alias("root"), F.col("root").alias("last"))
