@@ -71,3 +71,15 @@ def legacy_identifier(c: Column | str) -> Column:
     keeping at least one digit; any other value is unchanged."""
     c = _col(c)
     return F.when(c.rlike(r"^[0-9]+\z"), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)
+
+
+def standard_npi(c: Column | str) -> Column:
+    """A pharmacy code without spaces at its ends, all-digit ones filled up to 10
+    digits with the leading zeros that some senders drop."""
+    bare = F.trim(_col(c))
+    return F.when(bare.rlike(r"^[0-9]{1,9}\z"), F.lpad(bare, 10, "0")).otherwise(bare)
+
+
+def standard_ndc(c: Column | str) -> Column:
+    """A drug code without hyphens and without spaces at its ends."""
+    return F.trim(F.replace(_col(c), F.lit("-")))

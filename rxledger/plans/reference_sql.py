@@ -476,7 +476,70 @@ GROUP BY p.chain
 )
 
 # Report name -> SQL stating its exact result.
+_STANDARD_NPI = "CASE WHEN regexp_full_match(trim({c}, ' '), '[0-9]{{1,9}}') THEN lpad(trim({c}, ' '), 10, '0') ELSE trim({c}, ' ') END"
+
+_ROSTER = f"""
+, spelled AS (
+  SELECT chain, nfc_normalize(lower(trim(chain, ' '))) AS k, count(*) AS n FROM vp GROUP BY chain
+),
+named AS (
+  SELECT chain AS spelling, first_value(chain) OVER (PARTITION BY k ORDER BY n DESC, chain) AS name FROM spelled
+),
+listed AS (
+  SELECT {_STANDARD_NPI.format(c='npi')} AS npi, name, file, count(*) AS n
+  FROM vp JOIN named ON vp.chain = named.spelling GROUP BY ALL
+),
+master AS (
+  SELECT npi, name AS chain, file FROM listed
+  QUALIFY row_number() OVER (PARTITION BY npi ORDER BY file DESC, n DESC, name) = 1
+)
+"""
+
+MASTER_ROSTER_SQL = _WITH + _ROSTER + "SELECT npi, chain, file FROM master"
+
+
+_LEDGER = f"""
+SELECT c.id, {_STANDARD_NPI.format(c='c.npi')} AS npi, trim(replace(c.ndc, '-', ''), ' ') AS ndc,
+       c.price, c.quantity, c.ts AS timestamp, r.ts AS reverted_at
+FROM (SELECT * REPLACE (lower(id) AS id) FROM vc
+      QUALIFY row_number() OVER (PARTITION BY lower(id)
+        ORDER BY file DESC, ts DESC, price DESC, quantity DESC, npi DESC, ndc DESC) = 1) c
+LEFT JOIN (SELECT lower(claim_id) AS id, min(ts) AS ts FROM vr GROUP BY 1) r ON c.id = r.id
+"""
+
+CLAIM_LEDGER_SQL = (
+    _WITH + _ROSTER + f", l AS ({_LEDGER})"
+    + "SELECT id, l.npi, ndc, chain, price, quantity, timestamp, reverted_at FROM l LEFT JOIN master ON l.npi = master.npi"
+)
+
+# One whole ledger for every month end, though the report itself adds up changes.
+MONTHLY_RESTATEMENTS_SQL = (
+    _WITH
+    + """
+, delivered AS (
+  SELECT split_part(file, '/', 2)::DATE AS d FROM claims UNION SELECT split_part(file, '/', 2)::DATE FROM reverts
+),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(d)), date_trunc('month', max(d)), INTERVAL 1 MONTH))::DATE AS as_of
+  FROM delivered
+),
+versions AS (
+  SELECT as_of, lower(id) AS id, price, ts FROM vc, months WHERE split_part(file, '/', 2)::DATE < as_of + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY as_of, lower(id)
+    ORDER BY file DESC, ts DESC, price DESC, quantity DESC, npi DESC, ndc DESC) = 1
+),
+named AS (SELECT lower(claim_id) AS id, min(split_part(file, '/', 2)::DATE) AS since FROM vr GROUP BY 1)
+SELECT as_of, date_trunc('month', ts)::DATE AS month, count(*)::BIGINT AS claims,
+       count(*) FILTER (since < as_of + INTERVAL 1 MONTH)::BIGINT AS reverted,
+       coalesce(sum(price) FILTER (since IS NULL OR since >= as_of + INTERVAL 1 MONTH), 0) AS net_price
+FROM versions LEFT JOIN named USING (id) GROUP BY ALL
+"""
+)
+
 REFERENCE_SQL = {
+    "master_roster": MASTER_ROSTER_SQL,
+    "claim_ledger": CLAIM_LEDGER_SQL,
+    "monthly_restatements": MONTHLY_RESTATEMENTS_SQL,
     "conformed_claims": CONFORMED_CLAIMS_SQL,
     "conformed_reverts": CONFORMED_REVERTS_SQL,
     "conformed_pharmacies": CONFORMED_PHARMACIES_SQL,
