@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.operators import ledger, roster
+from rxledger.operators import ledger, price_levels, quotes, roster
 from rxledger.session import work_folder
 from rxledger.sources.tables import RawTables, read_valid
 
@@ -28,11 +28,14 @@ def master_roster(spark: SparkSession, tables_dir: str, output_root: str | None
     return _as_table(roster.master_roster(read_valid(spark, tables_dir).pharmacies), output_root, "master_roster")
 
 
+def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = read_valid(spark, tables_dir)
+    return ledger.claim_ledger(valid.claims, valid.reverts, roster.master_roster(valid.pharmacies))
+
+
 def claim_ledger(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """One current record per claim, written as the table ``claim_ledger``."""
-    valid = read_valid(spark, tables_dir)
-    rows = ledger.claim_ledger(valid.claims, valid.reverts, roster.master_roster(valid.pharmacies))
-    return _as_table(rows, output_root, "claim_ledger")
+    return _as_table(_ledger(spark, tables_dir), output_root, "claim_ledger")
 
 
 def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +45,14 @@ def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     first, last = files.agg(F.min(ledger.delivery_month()), F.max(ledger.delivery_month())).first()
     valid = raw.conformed()
     return ledger.monthly_restatements(valid.claims, valid.reverts, first or 0, last or 0)
+
+
+def pharmacy_price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How dear each pharmacy is against others that sell the same drugs."""
+    valid = read_valid(spark, tables_dir)
+    return price_levels.pharmacy_price_levels(ledger.current_claims(valid.claims, valid.reverts))
+
+
+def price_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes for the claims of the last month, from those of earlier months."""
+    return quotes.price_quotes(_ledger(spark, tables_dir))
