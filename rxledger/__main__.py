@@ -8,7 +8,9 @@ claims/*.json, reverts/*.json) or a folder of raw Parquet tables
 * ``metrics``   - claim metrics per pharmacy and drug
 * ``recommend`` - the two cheapest chains per drug
 * ``common``    - each drug's quantities by frequency
-* ``run``       - all three outputs from one validated load
+* ``run``       - all three outputs from one validated load. Instead of ``--input``,
+  ``--pharmacies``, ``--claims`` and ``--reverts`` may each list any folders; then only
+  claims of roster pharmacies count
 * ``conform``   - (``--tables`` only) typed valid rows and rejected rows as
   received, one table per dataset partitioned by status
 * ``stream-metrics`` - (``--claims`` and ``--reverts`` folders that Parquet
@@ -23,6 +25,7 @@ import argparse
 import os
 import sys
 
+from rxledger.layouts import DATASETS
 from rxledger.operators import conform
 from rxledger.plans import jobs
 from rxledger.session import build_session
@@ -40,8 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     src = p.add_mutually_exclusive_group()
     src.add_argument("--input", help="folder of raw input files (pharmacies/, claims/, reverts/)")
     src.add_argument("--tables", help="folder of raw Parquet tables")
-    p.add_argument("--claims", help="stream-metrics: folder that raw claim Parquet files land in")
-    p.add_argument("--reverts", help="stream-metrics: folder that raw revert Parquet files land in")
+    p.add_argument("--pharmacies", nargs="+", help="run: folders of roster CSV files")
+    p.add_argument("--claims", nargs="+", help="run: folders of claim JSON files; stream-metrics: folder that raw claim Parquet files land in")
+    p.add_argument("--reverts", nargs="+", help="run: folders of revert JSON files; stream-metrics: folder that raw revert Parquet files land in")
     p.add_argument("--state", help="stream-metrics: folder for stream checkpoints and deltas")
     p.add_argument("--output", default="output", help="output root for JSON records")
     return p
@@ -51,7 +55,7 @@ def _stream_metrics(spark, args) -> int:
     if not (args.claims and args.reverts and args.state):
         print("stream-metrics needs --claims, --reverts and --state", file=sys.stderr)
         return 2
-    result = claim_metrics_stream(spark, args.claims, args.reverts, args.state)
+    result = claim_metrics_stream(spark, args.claims[0], args.reverts[0], args.state)
     rows = write_json_records(result, os.path.join(args.output, METRICS_FOLDER), order_by=["npi", "ndc"])
     print(f"stream-metrics: {rows} records written under {args.output}")
     return 0
@@ -62,6 +66,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "stream-metrics":
         return _stream_metrics(spark, args)
+    if args.command == "run" and args.pharmacies and args.claims and args.reverts:
+        files = landing.read_folders(spark, {d: getattr(args, d) for d in DATASETS})
+        print(f"run: metrics of {jobs.run_folders(spark, files, args.output).count()} pharmacies and drugs under {args.output}")
+        return 0
     if not (args.input or args.tables):
         print("give --input or --tables", file=sys.stderr)
         return 2
