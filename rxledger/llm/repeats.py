@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +66,8 @@ class Ask:
         return starts, np.ones(len(starts), dtype=bool)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = 0
+        # sequences settled here may go to any bucket; every task begins at another
+        number = TaskContext.get().partitionId() * 1_000_003
         for batch in batches:
             for part in slices(batch, "text"):
                 number += 1

@@ -7,8 +7,8 @@ tolerance, that cell is cut and counted again, until every splitter is good
 enough. Only then are the rows exchanged, once. The driver sees sums of cells,
 never rows.
 
-A group is split between neighbouring shards where balance needs it, however
-many rows it has. Rows that agree in both group and row value share a key and
+A group is split between neighbouring shards only where balance needs it, and then
+however many rows it has. Rows that agree in both group and row value share a key and
 stay together.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rxledger.llm.frames import free_name, saved
 
 KEY_BITS = 63
+GROUP_SHIFT = 31  # the bits below tell the rows of a group apart
 FIRST_BITS = 15
 NEXT_BITS = 8  # the rest of the key is a whole number of such steps
 PART_BYTES = 32 << 20
@@ -32,41 +33,46 @@ TOLERANCE = 1e-3
 
 def sort_key(group: Column, row: Column) -> Column:
     """32 bits of the group's hash, then 31 bits of the row's."""
-    upper = F.shiftleft(F.xxhash64(group).bitwiseAND(F.lit(0xFFFFFFFF)), 31)
+    upper = F.shiftleft(F.xxhash64(group).bitwiseAND(F.lit(0xFFFFFFFF)), GROUP_SHIFT)
     return upper.bitwiseOR(F.xxhash64(row).bitwiseAND(F.lit(0x7FFFFFFF)))
 
 
-def find_splitters(sized: DataFrame, n: int, tolerance: float = TOLERANCE) -> list[int]:
-    """n - 1 keys that cut the rows (columns ``key`` and ``size``) into n runs
-    whose bytes miss the wanted shares by at most ``tolerance`` of one, or by
-    less than one key's rows."""
-    shift = KEY_BITS - FIRST_BITS
-    cells, below, splitters = None, {}, {}
-    while len(splitters) < n - 1:
-        cell = F.shiftright("key", shift)
-        rows = sized if cells is None else sized.where(F.shiftright("key", shift + NEXT_BITS).isin(cells))
-        counted = sorted((r.cell, r.bytes) for r in rows.groupBy(cell.alias("cell")).agg(F.sum("size").alias("bytes")).collect())
-        if cells is None:
-            total = sum(size for _, size in counted)
-            below = {None: 0}
-            if not total:
-                return [0] * (n - 1)
-        heavy = {}
-        for parent in below:
-            own = [c for c in counted if parent is None or c[0] >> NEXT_BITS == parent]
-            ends = list(accumulate((size for _, size in own), initial=below[parent]))
-            for k in range(1, n):
+def find_splitters(sized: DataFrame, n: int, parts: int = 1, tolerance: float = TOLERANCE) -> list[int]:
+    """n - 1 keys that cut the rows (columns ``key`` and ``size``) into n runs of like
+    bytes. Every ``parts``-th key is the border of a shard of ``parts`` runs.
+
+    Borders of shards miss the wanted share by at most ``tolerance`` of it or the bytes
+    of the largest row; within that, no group is split. The other keys only deal a
+    shard's rows to tasks and may miss by the bytes of a run.
+    """
+    total, largest = sized.agg(F.sum("size"), F.max("size")).first()
+    if not total:
+        return [0] * (n - 1)
+    splitters, shift = {}, KEY_BITS - FIRST_BITS
+    # for each cell to be cut: the bytes below it and the splitters wanted inside
+    wanted: dict[int | None, tuple[int, list[int]]] = {None: (0, list(range(1, n)))}
+    while any(inside for _, inside in wanted.values()):
+        rows = sized if None in wanted else sized.where(F.shiftright("key", shift + NEXT_BITS).isin(list(wanted)))
+        counted = rows.groupBy(F.shiftright("key", shift).alias("cell")).agg(F.sum("size").alias("bytes")).collect()
+        cells: dict[int | None, list[tuple[int, int]]] = {}
+        for cell, size in sorted(counted):
+            cells.setdefault(None if None in wanted else cell >> NEXT_BITS, []).append((cell, size))
+        border = max(tolerance * total / n * parts, 2 * largest if shift >= GROUP_SHIFT else 0)
+        heavy: dict[int | None, tuple[int, list[int]]] = {}
+        for parent, (below, inside) in wanted.items():
+            ends = list(accumulate((size for _, size in cells[parent]), initial=below))
+            for k in inside:
                 target = total * k / n
-                if k in splitters or not ends[0] <= target < ends[-1]:
-                    continue
-                at = bisect_right(ends, target) - 1
-                number, size = own[at]
-                if shift == 0 or size <= tolerance * total / n:
-                    splitters[k] = number + (target - ends[at] > size / 2) << shift
+                at = min(bisect_right(ends, target), len(ends) - 1) - 1
+                cell, size = cells[parent][at]
+                if shift == 0 or size <= (2 * total / n if k % parts else border):
+                    splitters[k] = cell + (target - ends[at] > size / 2) << shift
                 else:
-                    heavy[number] = ends[at]
-        cells, below, shift = list(heavy), heavy, shift - NEXT_BITS
-    return [splitters[k] for k in range(1, n)]
+                    heavy.setdefault(cell, (ends[at], []))[1].append(k)
+        wanted, shift = heavy, shift - NEXT_BITS
+    # a border found inside a cell may have passed other keys that lie at its end
+    borders = [0, *(splitters[k] for k in range(parts, n, parts)), 2**KEY_BITS - 1]
+    return [min(max(splitters[k], borders[k // parts]), borders[k // parts + 1]) for k in range(1, n)]
 
 
 def count_at_most(sorted_values: list[int], key: Column) -> Column:
@@ -95,14 +101,14 @@ def with_ordered_shards(docs: DataFrame, n_shards: int, size: Column, order: Col
     ``order``, a number of 63 bits that isn't negative.
 
     Shards differ in their bytes by no more
-    than the tolerance or one row. Shards over ``part_bytes`` are sorted in several
+    than the tolerance or about the largest row. Shards over ``part_bytes`` are sorted in several
     parts, each in a task of its own, so no task holds a whole shard.
     """
     key, part = free_name(docs, "_key"), free_name(docs, "_part")
     sized = saved(docs.select(order.alias("key"), size.cast("long").alias("size")))
     total = sized.agg(F.sum("size")).first()[0] or 0
     parts = max(1, min(-(-total // n_shards // part_bytes), MOST_PARTS // n_shards))
-    splitters = find_splitters(sized, n_shards * parts)
+    splitters = find_splitters(sized, n_shards * parts, parts)
     counts = dict(sized.groupBy(count_at_most(splitters, F.col("key")).alias("part")).count().collect())
     before = [0] * (n_shards * parts)
     for k in range(1, n_shards * parts):
