@@ -17,9 +17,9 @@ from rxledger.sources.tables import RawTables, read_valid
 
 
 def _as_table(rows: DataFrame, output_root: str | None, name: str) -> DataFrame:
-    """``rows``, written as the Parquet table ``name``."""
+    """``rows``, written as the Parquet table ``name``, which must not exist yet."""
     path = os.path.join(output_root or work_folder(rows.sparkSession, name), name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
