@@ -8,8 +8,8 @@ the spread of its words' vectors, from which a two-layer network predicts the
 probability of good quality; a temperature fitted on rows kept from the training
 calibrates it.
 
-The classifier, word vectors included, is fitted on at most ``SAMPLE_ROWS``
-labelled texts. Every text is scored as a whole.
+Word vectors come from all texts of the corpus; the network is fitted on at most
+``SAMPLE_ROWS`` labelled ones. Every text is scored as a whole.
 """
 
 from __future__ import annotations
@@ -48,13 +48,19 @@ def shapes(words: Words) -> np.ndarray:
     return mixed((kind[start] << 16 | kind[second] << 8 | kind[end]).astype(np.uint64) + np.uint64(1 << 40))
 
 
-def index_vectors(hashes: np.ndarray) -> np.ndarray:
-    """The sparse random vector of each fingerprint: a few places with 1 or -1."""
-    vectors = np.zeros((len(hashes), DIMENSIONS), dtype=np.float32)
-    rows = np.arange(len(hashes))
+def marks(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sparse random vector of each fingerprint: ``MARKS`` times a place and
+    the 1 or -1 to add there."""
     for k in range(MARKS):
         bits = (hashes >> np.uint64(k * 12)).astype(np.int64)
-        vectors[rows, bits % DIMENSIONS] += 1 - 2.0 * ((bits >> 10) & 1)
+        yield bits % DIMENSIONS, 1 - 2.0 * ((bits >> 10) & 1)
+
+
+def index_vectors(hashes: np.ndarray) -> np.ndarray:
+    """The random vectors of fingerprints, one a row."""
+    vectors = np.zeros((len(hashes), DIMENSIONS), dtype=np.float32)
+    for places, signs in marks(hashes):
+        vectors[np.arange(len(hashes)), places] += signs
     return vectors
 
 
@@ -71,46 +77,42 @@ def units(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's most frequent words and shapes."""
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    """How often each word and each shape occurs, once per slice of text."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part.column("text"))
-            found.append(np.unique(np.concatenate([words.hashes(), shapes(words)]), return_counts=True))
-    if found:
-        hashes, back = np.unique(np.concatenate([h for h, _ in found]), return_inverse=True)
-        times = np.bincount(back, np.concatenate([n for _, n in found]), len(hashes)).astype(np.int64)
-        top = np.argsort(-times, kind="stable")[:VOCABULARY]
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[top].view(np.int64)), pa.array(times[top])], names=["word", "times"])
+            found, times = np.unique(np.concatenate([words.hashes(), shapes(words)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], names=["word", "times"])
+
+
+SUMS = [f"d{d}" for d in range(DIMENSIONS)]
 
 
 @dataclass
 class ContextSums:
-    """In a task, adds up the index vectors around each word of the vocabulary."""
+    """In a task, adds up the index vectors around each word of the vocabulary:
+    one row for each word found, with its place in the vocabulary."""
 
     vocabulary: np.ndarray
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(self.vocabulary), DIMENSIONS))
+        sums = np.zeros(len(self.vocabulary) * DIMENSIONS)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                words = split_words(part.column("text"))
-                place, known = units(words, self.vocabulary)
-                own, text = index_vectors(words.hashes()), words.text_of()
-                around = np.zeros_like(own)
-                for k in range(1, NEIGHBOURS + 1):
-                    same = text[k:] == text[:-k]
-                    around[k:][same] += own[:-k][same]
-                    around[:-k][same] += own[k:][same]
-                for d in range(DIMENSIONS):
-                    sums[:, d] += np.bincount(place[known], around[known, d], len(sums))
-        yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.int32).tobytes()], pa.binary())], names=["sums"])
-
-
-def _add_up(table: pa.Table) -> pa.Table:
-    """The sums of all tasks, whole numbers, as one row."""
-    total = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table["sums"])
-    return pa.table({"sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+            for part in slices(batch, "text"):
+                self.add(split_words(part.column("text")), sums)
+        rows = sums.astype(np.int64).reshape(-1, DIMENSIONS)
+        found = np.flatnonzero(rows.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, rows[found].T.copy())], names=["place", *SUMS])
+
+    def add(self, words: Words, sums: np.ndarray) -> None:
+        place, known = units(words, self.vocabulary)
+        text = words.text_of()
+        for places, signs in marks(words.hashes()):
+            for k in range(1, NEIGHBOURS + 1):
+                same = text[k:] == text[:-k]
+                for word, near in ((slice(k, None), slice(None, -k)), (slice(None, -k), slice(k, None))):
+                    use = same & known[word]
+                    sums += np.bincount(place[word][use] * DIMENSIONS + places[near][use], signs[near][use], len(sums))
 
 
 @dataclass
@@ -138,13 +140,16 @@ class WordVectors:
 
 
 def fit_vectors(texts: DataFrame) -> WordVectors:
-    """Word vectors of a bounded sample of texts (column ``text``)."""
+    """Word vectors from all ``texts`` (column ``text``): for the ``VOCABULARY``
+    most frequent words and shapes. Each task sends one row of sums per word."""
     counted = texts.mapInArrow(_count_words, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    top = counted.orderBy(F.desc("times"), "word").limit(VOCABULARY).collect()
-    vocabulary = np.sort(np.array([r.word for r in top], dtype=np.int64).view(np.uint64))
-    added = texts.mapInArrow(ContextSums(vocabulary), "sums binary").groupBy().applyInArrow(lambda t: _add_up(t), "sums binary").first()
-    sums = np.frombuffer(added.sums if added else b"", np.float32).reshape(len(vocabulary), DIMENSIONS)
-    sums = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    top = counted.orderBy(F.desc("times"), "word").limit(VOCABULARY).select("word").toArrow()
+    vocabulary = np.sort(top["word"].to_numpy().view(np.uint64))
+    around = texts.mapInArrow(ContextSums(vocabulary), ", ".join(["place long", *(f"{d} long" for d in SUMS)]))
+    added = around.groupBy("place").agg(*[F.sum(d).alias(d) for d in SUMS]).toArrow()
+    sums = np.zeros((len(vocabulary), DIMENSIONS))
+    sums[added["place"].to_numpy()] = np.column_stack([added[d].to_numpy() for d in SUMS])
+    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     own = index_vectors(vocabulary) / np.sqrt(MARKS)
     return WordVectors(vocabulary, (sums + own).astype(np.float32))
 
@@ -245,11 +250,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, l
     return own.join(F.broadcast(picked), "id").select("text", "label")
 
 
-def fit(labelled: DataFrame) -> QualityModel:
-    """The model of a bounded set of labelled texts: columns ``text`` and
-    ``label`` (1 good, 0 bad)."""
-    sample = saved(labelled.repartition(SAMPLE_PARTS, F.xxhash64("text")))
-    words = fit_vectors(sample.select("text"))
+def fit(labelled: DataFrame, corpus: DataFrame) -> QualityModel:
+    """The model of a bounded set of labelled texts, columns ``text`` and ``label``
+    (1 good, 0 bad), with word vectors from the column ``text`` of ``corpus``."""
+    sample = saved(labelled.repartition(SAMPLE_PARTS))
+    words = fit_vectors(corpus.select("text"))
     rows = with_text_columns(sample, "text", T.StructType([T.StructField("pooled", T.BinaryType())]), PooledTexts(words))
     rows = rows.select("pooled", "label", F.xxhash64("text").alias("order"))
     trained = rows.groupBy().applyInArrow(lambda t: _train(t), "network binary").first()

@@ -36,7 +36,8 @@ def fold(doc_id: str, folds: int) -> Column:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The classifier of these documents; labels of fold 0 are kept from it."""
-    return quality.fit(quality.labelled_texts(docs, labels.where(fold("doc_id", 5) != 0), "doc_id", "text", "quality"))
+    labelled = quality.labelled_texts(docs, labels.where(fold("doc_id", 5) != 0), "doc_id", "text", "quality")
+    return quality.fit(labelled, docs)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rxledger.llm import contamination, language, mixing, near_duplicates, quality, queries, repeats, secrets, sharding, tokens, vectors
+from rxledger.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, source string, _node string, _key int, _plan int"
 
@@ -168,7 +170,7 @@ def test_mix_uses_every_row_and_repeats_small_sources(spark):
 
 def test_shards_keep_the_order_of_the_mix(spark):
     docs = spark.createDataFrame([(i, f"made up {i}", "big" if i % 5 else "small") for i in range(1000)], "doc_id long, text string, source string")
-    mix = corpus_pipeline.mixed_sources(spark, docs, "").localCheckpoint()
+    mix = corpus_pipeline.mixed_sources(spark, docs, "").checkpoint()
     dealt = corpus_pipeline.shards(spark, mix, "")
     assert dealt.columns == [*docs.columns, "shard", "slot"]
     ids = [r.doc_id for r in sorted(dealt.collect(), key=lambda r: (r.shard, r.slot))]
@@ -179,13 +181,35 @@ def test_shards_keep_the_order_of_the_mix(spark):
 def test_quality_on_held_out_rows(spark):
     good = [(" ".join(made_up_words(s, 60)), 1) for s in range(300)]
     bad = [(" ".join(w.upper() + "!!" for w in made_up_words(s, 60)), 0) for s in range(300, 400)]
-    model = quality.fit(spark.createDataFrame(good[50:] + bad[20:], "text string, label int"))
+    labelled = spark.createDataFrame(good[50:] + bad[20:], "text string, label int")
+    model = quality.fit(labelled, labelled)
     held = spark.createDataFrame([*good[:50], *bad[:20], (None, None), ("", None)], "text string, label int")
     rows = quality.with_quality(held, "text", model, "score").collect()
     assert all(0 <= r.score <= 1 for r in rows)
     assert all((r.score >= 0.5) == (r.label == 1) for r in rows if r.label is not None)
 
 
+def test_word_vectors_add_up_the_words_around(spark):
+    texts = ["aa Bb cc aa", "cc", "", None, "dd aa aa Bb! cc dd ee", *["ff gg"] * 30]
+    found = quality.fit_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+
+    def hashes(word):
+        words = split_words(pa.array([word]))
+        return int(words.hashes()[0]), int(quality.shapes(words)[0])
+
+    around = defaultdict(lambda: np.zeros(quality.DIMENSIONS))
+    for words in [(t or "").split() for t in texts]:
+        for i, word in enumerate(words):
+            for near in words[max(0, i - quality.NEIGHBOURS) : i] + words[i + 1 : i + 1 + quality.NEIGHBOURS]:
+                around[hashes(word)[0]] += quality.index_vectors(np.array([hashes(near)[0]], np.uint64))[0]
+    places = {int(h): k for k, h in enumerate(found.vocabulary)}
+    assert set(places) == {h for t in texts for w in (t or "").split() for h in hashes(w)}
+    for h, k in places.items():
+        own = quality.index_vectors(np.array([h], np.uint64))[0] / np.sqrt(quality.MARKS)
+        want = own + around[h] / max(np.linalg.norm(around[h]), 1e-9)
+        assert np.allclose(found.vectors[k], want, atol=1e-5)
+
+
 def test_language_on_held_out_rows(spark):
     def text(lang, seed):
         return " ".join(made_up_words(seed, 40, "abcde" if lang == "aa" else "defgh"))
@@ -220,6 +244,6 @@ def test_empty_tables(spark, odd_texts):
     assert secrets.with_secrets(none, "text").count() == 0
     assert sharding.with_shards(none, 3, F.lit(1), F.col("text"), F.col("doc_id"), "shard", "slot").count() == 0
     assert mixing.mixed(none, "source", F.lit(1), F.col("doc_id"), "epoch", "block", "rank").count() == 0
-    assert quality.with_quality(odd_texts, "text", quality.fit(spark.createDataFrame([], "text string, label int"))).count() == odd_texts.count()
+    assert quality.with_quality(odd_texts, "text", quality.fit(spark.createDataFrame([], "text string, label int"), none)).count() == odd_texts.count()
     model = language.fit(none.withColumn("lang", F.lit("aa")), "text", "lang")
     assert {r.found for r in language.with_language(odd_texts, "text", model, "found", "score").collect()} == {"und"}
