@@ -4,12 +4,13 @@ A batch is one delivery file (the ``file`` column of the raw claims or reverts);
 batches apply in order of delivery date (the date folder of the path), then path.
 A run applies all batches that are new, reading each raw row once, and stores the
 metrics after every single batch: per (npi, ndc), running sums over the batches
-that changed it. The store under ``root`` holds, in a folder of its own for each
-attempt at a run:
+that changed it. The store under ``root`` holds these tables, each with a folder of
+its own for every attempt at a run:
 
 * ``batches`` - the delivery files applied,
 * ``claims`` and ``reverts`` - rows per claim id and batch, so that a revert meets
-  its claim whichever comes first,
+  its claim whichever comes first; split into buckets by claim id, of which a run
+  reads only those that its own rows fall into,
 * ``changes`` - the totals of each (npi, ndc) after each batch that changed them,
 * ``totals`` - the totals of every (npi, ndc) after the run.
 
@@ -32,14 +33,16 @@ from rxledger.operators.metrics import finish_metrics
 from rxledger.session import work_folder
 from rxledger.sources.tables import read_raw
 
+# Every run of a store must deal claim ids alike, so this is no setting.
+BUCKETS = 128
 BATCH = "at struct<run: bigint, delivery: string, file: string>"
 SUMS = "fills bigint, price_sum double, unit_sum double, unit_n bigint, reverted bigint"
 SUM_COLUMNS = ("fills", "price_sum", "unit_sum", "unit_n", "reverted")
 SCHEMAS = {
     "runs": "run bigint, folder string",
     "batches": BATCH,
-    "claims": f"id string, npi string, ndc string, {BATCH}, fills bigint, price_sum double, unit_sum double, unit_n bigint",
-    "reverts": f"claim_id string, {BATCH}, n bigint",
+    "claims": f"id string, npi string, ndc string, {BATCH}, fills bigint, price_sum double, unit_sum double, unit_n bigint, bucket int",
+    "reverts": f"claim_id string, {BATCH}, n bigint, bucket int",
     "changes": f"npi string, ndc string, {BATCH}, {SUMS}",
     "totals": f"npi string, ndc string, {SUMS}",
 }
@@ -50,6 +53,10 @@ def delivery_date(file: Column) -> Column:
     return F.regexp_extract(file, r"^[^/]+/([^/]+)/", 1)
 
 
+def _bucket(claim_id: str) -> Column:
+    return F.pmod(F.xxhash64(claim_id), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
 def _sums(over=None) -> list[Column]:
     """Sums of the totals, in groups or ``over`` a window; counts start at 0."""
     sums = {c: F.sum(c) if over is None else F.sum(c).over(over) for c in SUM_COLUMNS}
@@ -73,7 +80,16 @@ class MetricsStore:
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*[os.path.join(self.root, f, name) for f in folders])
+        table = self.spark.read.schema(SCHEMAS[name]).option("basePath", os.path.join(self.root, name))
+        return table.parquet(*[self._path(name, f) for f in folders]).drop("attempt")
+
+    def _path(self, name: str, folder: str) -> str:
+        return os.path.join(self.root, name, f"attempt={folder}")
+
+    def _read_beside(self, rows: DataFrame, name: str, folders: list[str]) -> DataFrame:
+        """The table ``name``, in the buckets that the ids of ``rows`` fall into."""
+        buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        return self._read(name, folders).where(F.col("bucket").isin(buckets))
 
     def batches(self) -> DataFrame:
         """The batches applied: run, delivery and file."""
@@ -114,7 +130,11 @@ class MetricsStore:
             return rows.join(applied, "file", "left_anti") if runs else rows
 
         def write(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(os.path.join(self.root, folder, name))
+            writer = rows.write
+            if "bucket" in rows.columns:
+                # few files a bucket, and several for one that outgrows a task
+                writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.parquet(self._path(name, folder))
             return self._read(name, [folder])
 
         claims, reverts = new(claims), new(reverts)
@@ -126,19 +146,19 @@ class MetricsStore:
         price = unit_price()
         totals = [F.count(F.lit(1)).alias("fills"), F.sum("price").alias("price_sum"), F.sum(price).alias("unit_sum"), F.count(price).alias("unit_n")]
         filled = conform_claims(claims).groupBy("id", "npi", "ndc", "file").agg(*totals)
-        new_claims = write("claims", filled.select("id", "npi", "ndc", at, "fills", "price_sum", "unit_sum", "unit_n"))
+        new_claims = write("claims", filled.select("id", "npi", "ndc", at, "fills", "price_sum", "unit_sum", "unit_n", _bucket("id")))
         named = conform_reverts(reverts).groupBy("claim_id", "file").agg(F.count(F.lit(1)).alias("n"))
-        new_reverts = write("reverts", named.select("claim_id", at, "n"))
+        new_reverts = write("reverts", named.select("claim_id", at, "n", _bucket("claim_id")))
 
         # a claim and its revert count from the later of their two batches on
         def matched(c: DataFrame, r: DataFrame) -> DataFrame:
             r = r.select(F.col("claim_id").alias("id"), F.col("at").alias("reverted_at"), "n")
             return c.join(r, "id").select("npi", "ndc", F.greatest("at", "reverted_at").alias("at"), (F.col("fills") * F.col("n")).alias("reverted"))
 
-        pairs = matched(new_claims, self._read("reverts", [*runs, folder]))
+        pairs = matched(new_claims, self._read_beside(new_claims, "reverts", [*runs, folder]))
         if runs:
-            pairs = pairs.unionByName(matched(self._read("claims", runs), new_reverts))
-        steps = new_claims.drop("id").unionByName(pairs, allowMissingColumns=True).groupBy("npi", "ndc", "at").agg(*_sums())
+            pairs = pairs.unionByName(matched(self._read_beside(new_reverts, "claims", runs), new_reverts))
+        steps = new_claims.drop("id", "bucket").unionByName(pairs, allowMissingColumns=True).groupBy("npi", "ndc", "at").agg(*_sums())
         steps = steps.unionByName(self._read("totals", runs[-1:]), allowMissingColumns=True)
         so_far = Window.partitionBy("npi", "ndc").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
         changes = write("changes", steps.select("npi", "ndc", "at", *_sums(so_far)).where("at is not null"))

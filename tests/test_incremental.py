@@ -3,6 +3,7 @@ after every batch, and never applies a batch twice."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from rxledger.layouts import RAW_CLAIMS, RAW_REVERTS
 from rxledger.operators.conform import conform_claims, conform_reverts
 from rxledger.operators.metrics import claim_metrics
-from rxledger.plans.incremental import MetricsStore
+from rxledger.plans.incremental import MetricsStore, _bucket
 from rxledger.sources.tables import read_raw
 from tests.compare import diff, spark_rows
 
@@ -77,6 +78,24 @@ def test_a_stopped_run_leaves_nothing_behind(spark, scratch, monkeypatch):
     assert store.batches().count() == len(ORDER)
 
 
+def test_a_small_delivery_reads_only_its_own_buckets(spark, scratch):
+    # made-up claims; once they are stored, all buckets but one are made unreadable
+    sent = [(f"c{i}", "01", "010", "2.0", "1", TS, "claims/2024-01-05/x.json") for i in range(400)]
+    claims, none = spark.createDataFrame(sent, RAW_CLAIMS), spark.createDataFrame([], RAW_REVERTS)
+    store = MetricsStore(spark, os.path.join(scratch, "store"))
+    assert store.apply(claims, none)
+    own = spark.range(1).select(F.lit("c7").alias("id")).select(_bucket("id")).first()[0]
+    files = glob.glob(os.path.join(scratch, "store", "claims", "attempt=*", "bucket=*", "*.parquet"))
+    others = [f for f in files if f"bucket={own}{os.sep}" not in f]
+    assert len(files) - 1 == len(others) > 100
+    for path in others:
+        with open(path, "w") as file:
+            file.write("not a table")
+        os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    assert store.apply(claims, spark.createDataFrame([("r1", "c7", TS, "reverts/2024-01-06/r.json")], RAW_REVERTS))
+    assert [(r["fills"], r["reverted"]) for r in store.metrics().collect()] == [(400, 1)]
+
+
 def test_merged_tables_equal_claim_metrics(spark, sf0001, scratch):
     claims, reverts = read_raw(spark, sf0001, "claims"), read_raw(spark, sf0001, "reverts")
     store = MetricsStore(spark, os.path.join(scratch, "store"))
