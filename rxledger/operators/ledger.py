@@ -44,6 +44,20 @@ def claim_ledger(claims: DataFrame, reverts: DataFrame, roster: DataFrame) -> Da
     return ledger.select("id", "npi", "ndc", "chain", "price", "quantity", "timestamp", "reverted_at")
 
 
+def chain_at_fill(ledger: DataFrame, history: DataFrame) -> DataFrame:
+    """Each claim of the ledger with the ``chain`` its pharmacy belonged to when it was
+    filled, beside the ``current_chain``. Claims from before a pharmacy's first listing
+    go to its first chain; without any listing ``chain`` is null.
+
+    ``history`` has a row for each change of chain, so a pharmacy's few changes travel
+    as one list, and a claim meets one row however often its pharmacy changed hands."""
+    changes = F.sort_array(F.collect_list(F.struct(F.col("since").cast("timestamp_ntz").alias("since"), "chain")))
+    owners = small_side(history.groupBy("npi").agg(changes.alias("changes")))
+    begun = F.filter("changes", lambda c: c["since"] <= F.col("timestamp"))
+    chain = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at("changes", F.lit(1)))["chain"]
+    return ledger.join(owners, "npi", "left").select("id", "npi", "timestamp", chain.alias("chain"), F.col("chain").alias("current_chain"))
+
+
 def _month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 

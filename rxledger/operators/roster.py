@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.parsing import standard_npi
@@ -57,3 +57,19 @@ def master_roster(pharmacies: DataFrame) -> DataFrame:
     per_file = named_lines(pharmacies).groupBy("npi", "file").agg(most_frequent("rows", "chain").alias("chain"))
     latest = per_file.groupBy("npi").agg(F.max(F.struct("file", "chain")).alias("latest"))
     return latest.select("npi", "latest.chain", "latest.file")
+
+
+def chain_history(pharmacies: DataFrame) -> DataFrame:
+    """Which chain each pharmacy belonged to, and when: ``npi``, ``chain``, ``since``
+    and ``until``, the day on which another chain follows (null for the last one).
+
+    It comes from the monthly rosters, files named ``roster-yyyy-MM.csv``, each of
+    which counts from the first day of its month. Of several chains that a month's
+    files give a pharmacy, the one with most lines counts, then the first by name."""
+    month = F.concat(F.regexp_extract("file", r"roster-([0-9]{4}-[0-9]{2})\.csv$", 1), F.lit("-01")).try_cast("date")
+    listed = named_lines(pharmacies).withColumn("since", month).where("since is not null")
+    listed = listed.groupBy("npi", "since", "chain").agg(F.sum("rows").alias("rows"))
+    listed = listed.groupBy("npi", "since").agg(most_frequent("rows", "chain").alias("chain"))
+    by_month = Window.partitionBy("npi").orderBy("since")
+    changes = listed.withColumn("before", F.lag("chain").over(by_month)).where("not chain <=> before")
+    return changes.select("npi", "chain", "since", F.lead("since").over(by_month).alias("until"))

@@ -38,6 +38,13 @@ def claim_ledger(spark: SparkSession, tables_dir: str, output_root: str | None =
     return _as_table(_ledger(spark, tables_dir), output_root, "claim_ledger")
 
 
+def chain_at_fill(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Every claim with its pharmacy's chain when it was filled. The chains of each
+    pharmacy, with their dates, are written as the table ``chain_history``."""
+    history = _as_table(roster.chain_history(read_valid(spark, tables_dir).pharmacies), output_root, "chain_history")
+    return ledger.chain_at_fill(_ledger(spark, tables_dir), history)
+
+
 def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's claims as known at the end of every month with deliveries."""
     raw = RawTables.read(spark, tables_dir)

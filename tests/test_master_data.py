@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,44 @@ def test_the_latest_file_names_the_chain(spark):
     assert {tuple(r) for r in found} == {("0000000001", "Alt", "2024-02"), ("x", "B", "2024-02"), ("y", "B", "2024-01")}
 
 
+def test_chain_history_follows_the_monthly_rosters(spark):
+    def listed(chain, month, times=1):
+        return [(chain, "1", f"pharmacies/roster-{month}.csv")] * times
+
+    rows = [*listed("Old", "2024-01"), *listed("old ", "2024-02"), *listed("New", "2024-04", 2), *listed("Alt", "2024-04"), *listed("Old", "2024-06")]
+    rows += [*listed("Old", "2024-13", 9), ("Old", "1", "late.csv"), ("Old", "2", "late.csv")]
+    found = roster.chain_history(pharmacies(spark, rows)).orderBy("since").collect()
+    assert [(r.npi, r.chain, str(r.since), str(r.until)) for r in found] == [
+        ("0000000001", "Old", "2024-01-01", "2024-04-01"), ("0000000001", "New", "2024-04-01", "2024-06-01"), ("0000000001", "Old", "2024-06-01", "None")
+    ]
+
+
+def test_claims_go_to_the_chain_of_their_day(spark, sf0001, scratch):
+    found = master_data.chain_at_fill(spark, sf0001, scratch).collect()
+    current = {r.id: r for r in master_data.claim_ledger(spark, sf0001, scratch).collect()}
+    months = defaultdict(lambda: defaultdict(Counter))
+    for r in roster.named_lines(read_valid(spark, sf0001).pharmacies).collect():
+        month = re.search(r"roster-(\d{4}-\d{2})\.csv$", r.file)
+        if month:
+            months[r.npi][month[1]][r.chain] += r.rows
+    assert len(found) == len(current) and len({r.id for r in found}) == len(found)
+    for r in found:
+        own = months.get(r.npi, {})
+        day = max((m for m in own if m <= str(r.timestamp)[:7]), default=min(own, default=None))
+        want = min(own[day], key=lambda c: (-own[day][c], c)) if day else None
+        assert (r.chain, r.current_chain, r.npi, r.timestamp) == (want, current[r.id].chain, current[r.id].npi, current[r.id].timestamp)
+
+
+def test_a_claim_keeps_its_chain_when_the_pharmacy_is_sold(spark):
+    history = spark.sql("""select * from values ('1', 'Old', date'2024-02-01', date'2024-04-01'), ('1', 'New', date'2024-04-01', null),
+        ('2', 'Other', date'2024-01-01', null) as h(npi, chain, since, until)""")
+    days = {"2024-01-05 10:00:00": "Old", "2024-03-31 23:59:59": "Old", "2024-04-01 00:00:00": "New", "2025-01-01 00:00:00": "New"}
+    claims = [(day, npi, "New", day) for day in days for npi in ("1", "3")]
+    claims = spark.createDataFrame(claims, "id string, npi string, chain string, day string").withColumn("timestamp", F.col("day").cast("timestamp_ntz"))
+    found = {(r.id, r.npi): (r.chain, r.current_chain) for r in ledger.chain_at_fill(claims, history).collect()}
+    assert found == {(day, "1"): (chain, "New") for day, chain in days.items()} | {(day, "3"): (None, "New") for day in days}
+
+
 def changed(df, expression: str, column: str):
     return df.withColumn(column, F.expr(expression))
 
